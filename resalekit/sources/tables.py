@@ -7,6 +7,7 @@ lazy: column pruning and filter pushdown happen when the plan runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = (
     "resale_raw",
@@ -29,9 +30,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, with_order: bool = False) -> DataFrame:
+    """Read one stored table from ``folder``.
+
+    With ``with_order`` an ``input_order`` column (file path, row index in the
+    file) is added, for operators whose result depends on the stored row order.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if with_order:
+        df = df.select("*", F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("input_order"))
+    return df
 
 
 class Tables:
