@@ -457,7 +457,7 @@ def training_features(sales: DataFrame, rate_lines: DataFrame, towns: DataFrame
     enc_held = snapshot_target_encode(split.filter(F.col("split") != "train"), train).drop("split")
     enc = enc_train.unionByName(enc_held)
     out = base.join(growth, "txn_id", "left").join(rolling, "txn_id", "left").join(rates, "txn_id", "left").join(enc, "txn_id", "left")
-    return out.select("txn_id", "split", "town", "flat_type", "year", "month_num", "resale_price", "log_price", *MODEL_FEATURES)
+    return out.select("txn_id", "split", "town", "flat_type", "flat_model", "month_num", "resale_price", "log_price", *MODEL_FEATURES)
 
 
 def training_feature_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:

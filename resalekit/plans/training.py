@@ -54,7 +54,8 @@ def with_weights(features: DataFrame, rate: float = 0.006) -> DataFrame:
 def gbt(params: dict, validation: bool = True, seed: int = 42) -> GBTRegressor:
     est = GBTRegressor(featuresCol="features", labelCol="log_price", weightCol="weight", seed=seed, lossType="squared", **params)
     if validation:
-        est = est.setValidationIndicatorCol("is_val").setValidationTol(1e-4)
+        est = est.setValidationIndicatorCol("is_val")
+        est.set(est.validationTol, 1e-4)
     if params.get("maxIter", 0) > 10:
         est = est.setCheckpointInterval(10)
     return est
@@ -157,7 +158,7 @@ def random_forest_baseline_job(spark: SparkSession, tables_dir: str) -> DataFram
     t = Tables(spark, tables_dir)
     data = assembled(fe.training_features(t.resale_prices, t.rate_lines, t.towns)).persist(StorageLevel.MEMORY_AND_DISK)
     rf = RandomForestRegressor(featuresCol="features", labelCol="log_price", numTrees=300, maxDepth=20, minInstancesPerNode=5,
-                               featureSubsetStrategy="0.7", seed=42, maxBins=64)
+                               featureSubsetStrategy="0.7", seed=42, maxBins=64, maxMemoryInMB=2048, cacheNodeIds=True)
     model = rf.fit(data.filter(F.col("split") == "train"))
     test = model.transform(data.filter(F.col("split") == "test"))
     return test.select("txn_id", "resale_price", F.expm1("prediction").alias("predicted_price"))
