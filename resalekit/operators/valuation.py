@@ -478,3 +478,47 @@ WITH l AS (
 SELECT user_id, attribute, arg_min(id, (v * sign, created_at, id)) AS best_id, arg_min(id, (-v * sign, created_at, id)) AS worst_id
 FROM f GROUP BY user_id, attribute HAVING count(*) >= 2 AND min(v) <> max(v)
 """
+
+
+# --------------------------------------------------------------- trade-offs
+
+LEASE_SPREAD_YEARS = 10
+AREA_SPREAD_SQM = 10
+STATION_SPREAD_KM = 0.2
+
+
+def key_tradeoff(requests: DataFrame, distances: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Per comparison set (a user's saved valuations): the first trade-off that applies.
+
+    'lease' when remaining leases differ by more than 10 years (best value =
+    lowest price per lease year), else 'area' when areas differ by more than
+    10 m2 (lowest price per m2), else 'station' when station distances
+    differ by at least 0.2 km (nearest station). Sets with fewer than two
+    valuations or no applicable trade-off give no row.
+    """
+    r = requests.join(distances.select("request_id", "dist_mrt"), "request_id", "left")
+    lease = F.greatest(F.lit(0), F.lit(99) - (F.lit(as_of_year) - F.col("lease_commence")))
+    r = r.withColumn("_lease", lease).withColumn("_per_year", F.try_divide("predicted_price", F.when(F.col("_lease") > 0, F.col("_lease"))))
+    r = r.withColumn("_psf", F.try_divide("predicted_price", F.when(F.col("floor_area") > 0, F.col("floor_area"))))
+    g = r.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        (F.max("_lease") - F.min("_lease")).alias("lease_spread"),
+        (F.max("floor_area") - F.min("floor_area")).alias("area_spread"),
+        (F.max("dist_mrt") - F.min("dist_mrt")).alias("station_spread"),
+        F.min_by("request_id", F.struct("_per_year", "request_id")).alias("_best_lease"),
+        F.min_by("request_id", F.struct("_psf", "request_id")).alias("_best_area"),
+        F.min_by("request_id", F.struct("dist_mrt", "request_id")).alias("_best_station"),
+    ).filter(F.col("_n") >= 2)
+    pick = (
+        F.when(F.col("lease_spread") > LEASE_SPREAD_YEARS, F.struct(F.lit("lease").alias("t"), F.col("lease_spread").cast("double").alias("s"), F.col("_best_lease").alias("b")))
+        .when(F.col("area_spread") > AREA_SPREAD_SQM, F.struct(F.lit("area").alias("t"), F.col("area_spread").cast("double").alias("s"), F.col("_best_area").alias("b")))
+        .when(F.col("station_spread") >= STATION_SPREAD_KM, F.struct(F.lit("station").alias("t"), F.col("station_spread").cast("double").alias("s"), F.col("_best_station").alias("b")))
+    )
+    out = g.select("user_id", pick.alias("p")).filter(F.col("p").isNotNull())
+    return out.select("user_id", F.col("p.t").alias("tradeoff"), F.col("p.s").alias("spread"), F.col("p.b").alias("best_request_id"))
+
+
+def key_tradeoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    req = requests_from_saved(t.saved_predictions)
+    return key_tradeoff(req, resolve_distances(req, geo.block_attributes(t.resale_prices)))

@@ -108,3 +108,14 @@ def test_lease_watch_examples(spark):
     assert out[2]["status"] == "below" and out[2]["first_forecast_year_below_60"] == 2026
     assert out[3]["status"] is None and out[3]["threshold_year"] is None
     assert out[4]["first_forecast_year_below_60"] is None and out[4]["threshold_year"] == 2039
+
+
+def test_key_tradeoff_order(spark):
+    req = spark.createDataFrame([
+        (1, 1, 500000.0, 90.0, 1990), (2, 1, 600000.0, 95.0, 2010),
+        (3, 2, 400000.0, 80.0, 2000), (4, 2, 480000.0, 100.0, 2005),
+        (5, 3, 400000.0, 80.0, 2000), (6, 3, 410000.0, 82.0, 2001),
+    ], "request_id long, user_id long, predicted_price double, floor_area double, lease_commence int")
+    dist = spark.createDataFrame([(1, 0.5), (2, 0.6), (3, 0.2), (4, 1.0), (5, 0.3), (6, 0.35)], "request_id long, dist_mrt double")
+    got = {r["user_id"]: (r["tradeoff"], r["best_request_id"]) for r in valuation.key_tradeoff(req, dist).collect()}
+    assert got == {1: ("lease", 2), 2: ("area", 4)}
