@@ -522,3 +522,52 @@ def key_tradeoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     req = requests_from_saved(t.saved_predictions)
     return key_tradeoff(req, resolve_distances(req, geo.block_attributes(t.resale_prices)))
+
+
+# -------------------------------------------------- comparison factor ranking
+
+MICRO_FACTORS = ("floor_area", "lease_commence", "storey_midpoint", "dist_mrt", "dist_primary_school", "dist_hawker_centre",
+                 "dist_major_mall", "dist_high_demand_primary_school")
+MACRO_FACTORS = ("town_avg_price", "town_volume", "town_dist_cbd", "is_mature_estate")
+
+
+def town_factors(sales: DataFrame, towns: DataFrame, since_year: int = 2023) -> DataFrame:
+    """Per town: recent mean price, recent sales count, mean distance to the city centre, maturity."""
+    recent = sales.filter(F.col("year") >= F.lit(since_year)).groupBy("town").agg(
+        F.avg("resale_price").alias("town_avg_price"), F.count(F.lit(1)).cast("double").alias("town_volume")
+    )
+    cbd = sales.groupBy("town").agg(F.avg("dist_cbd").alias("town_dist_cbd"))
+    mature = towns.select(F.col("name").alias("town"), F.col("is_mature_estate").cast("double").alias("is_mature_estate"))
+    return recent.join(cbd, "town", "full").join(mature, "town", "left")
+
+
+def comparison_factor_ranking(completed: DataFrame, distances: DataFrame, factors: DataFrame, k: int = 2) -> DataFrame:
+    """Per user's comparison set: the ``k`` micro (property) and macro (town) factors with the largest
+    ``(max - min) / mean``; macro factors divide by the mean over all towns, booleans score 1 when they differ."""
+    r = completed.join(distances.drop("source"), "request_id").withColumn("storey_midpoint", _storey_mid(F.col("storey_range")))
+    r = r.join(factors, "town", "left")
+    parts = [F.struct(F.lit("micro").alias("grp"), F.lit(c).alias("factor"), F.col(c).cast("double").alias("v")) for c in MICRO_FACTORS]
+    parts += [F.struct(F.lit("macro").alias("grp"), F.lit(c).alias("factor"), F.col(c).cast("double").alias("v")) for c in MACRO_FACTORS]
+    long = r.select("user_id", F.explode(F.array(*parts)).alias("p")).select("user_id", "p.*").filter(F.col("v").isNotNull())
+    g = long.groupBy("user_id", "grp", "factor").agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"), F.avg("v").alias("mean")
+    ).filter(F.col("n") >= 2)
+    town_means = factors.select(F.explode(F.array(*[F.struct(F.lit(c).alias("factor"), F.col(c).cast("double").alias("v"))
+                                                     for c in MACRO_FACTORS])).alias("p")).select("p.*").groupBy("factor").agg(
+        F.avg("v").alias("town_mean"))
+    g = g.join(F.broadcast(town_means), "factor", "left")
+    denom = F.when(F.col("grp") == "macro", F.coalesce("town_mean", "mean")).otherwise(F.col("mean"))
+    score = F.when(F.col("factor") == "is_mature_estate", F.when(F.col("hi") != F.col("lo"), 1.0).otherwise(0.0)).otherwise(
+        F.try_divide(F.col("hi") - F.col("lo"), F.abs(denom)))
+    scored = g.withColumn("score", score).filter(F.col("score") > 0)
+    w = Window.partitionBy("user_id", "grp").orderBy(F.desc("score"), "factor")
+    top = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return top.select("user_id", F.col("grp").alias("group"), F.col("rank").cast("int").alias("rank"), "factor", "score")
+
+
+def comparison_factor_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    req = requests_from_saved(t.saved_predictions)
+    completed = complete_requests(req, t.resale_prices).join(req.select("request_id", "user_id"), "request_id")
+    distances = resolve_distances(req, geo.block_attributes(t.resale_prices))
+    return comparison_factor_ranking(completed, distances, town_factors(t.resale_prices, t.towns))

@@ -119,3 +119,17 @@ def test_key_tradeoff_order(spark):
     dist = spark.createDataFrame([(1, 0.5), (2, 0.6), (3, 0.2), (4, 1.0), (5, 0.3), (6, 0.35)], "request_id long, dist_mrt double")
     got = {r["user_id"]: (r["tradeoff"], r["best_request_id"]) for r in valuation.key_tradeoff(req, dist).collect()}
     assert got == {1: ("lease", 2), 2: ("area", 4)}
+
+
+def test_comparison_factor_ranking_scores(spark):
+    comp = spark.createDataFrame([
+        (1, 1, "A", 100.0, 1990, "01 TO 03"), (2, 1, "B", 100.0, 2000, "10 TO 12"),
+    ], "request_id long, user_id long, town string, floor_area double, lease_commence int, storey_range string")
+    dist = spark.createDataFrame([(1, 1.0, 2.0, 0.5, 1.0, 2.0), (2, 1.0, 2.0, 0.5, 1.0, 2.0)],
+                                 "request_id long, dist_mrt double, dist_primary_school double, dist_hawker_centre double, "
+                                 "dist_major_mall double, dist_high_demand_primary_school double")
+    towns = spark.createDataFrame([("A", 10.0, 5.0, 1.0, 1.0), ("B", 30.0, 5.0, 3.0, 0.0), ("C", 20.0, 5.0, 2.0, 0.0)],
+                                  "town string, town_avg_price double, town_volume double, town_dist_cbd double, is_mature_estate double")
+    got = {(r["group"], r["rank"]): (r["factor"], round(r["score"], 9)) for r in valuation.comparison_factor_ranking(comp, dist, towns).collect()}
+    assert got[("macro", 1)] == ("town_avg_price", 1.0) and got[("macro", 2)] == ("is_mature_estate", 1.0)
+    assert got[("micro", 1)] == ("storey_midpoint", round(9 / 6.5, 9)) and got[("micro", 2)][0] == "lease_commence"
