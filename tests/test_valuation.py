@@ -131,5 +131,6 @@ def test_comparison_factor_ranking_scores(spark):
     towns = spark.createDataFrame([("A", 10.0, 5.0, 1.0, 1.0), ("B", 30.0, 5.0, 3.0, 0.0), ("C", 20.0, 5.0, 2.0, 0.0)],
                                   "town string, town_avg_price double, town_volume double, town_dist_cbd double, is_mature_estate double")
     got = {(r["group"], r["rank"]): (r["factor"], round(r["score"], 9)) for r in valuation.comparison_factor_ranking(comp, dist, towns).collect()}
-    assert got[("macro", 1)] == ("town_avg_price", 1.0) and got[("macro", 2)] == ("is_mature_estate", 1.0)
+    # Three macro factors tie at 1.0; ties go by factor name.
+    assert got[("macro", 1)] == ("is_mature_estate", 1.0) and got[("macro", 2)] == ("town_avg_price", 1.0)
     assert got[("micro", 1)] == ("storey_midpoint", round(9 / 6.5, 9)) and got[("micro", 2)][0] == "lease_commence"
