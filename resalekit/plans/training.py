@@ -251,3 +251,18 @@ def saved_valuation_refresh(spark: SparkSession, tables_dir: str, out_dir: str)
 
 def saved_valuation_refresh_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return saved_valuation_refresh(spark, tables_dir, out_dir or scratch_path(spark, "valuations"))
+
+
+def serving_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model feature row of every saved request, from training encodings, market snapshots, growth and rates."""
+    t = Tables(spark, tables_dir)
+    sales = t.resale_prices
+    feats = fe.training_features(sales, t.rate_lines, t.towns)
+    train = feats.filter(F.col("split") == "train").withColumn("_t", fe.log_price())
+    overall = train.agg(F.avg("_t")).first()[0]
+    encodings = {c: train.groupBy(c).agg(F.avg("_t").alias("enc")) for c in ("town", "flat_model")}
+    req = valuation.requests_from_saved(t.saved_predictions)
+    completed = valuation.complete_requests(req, sales)
+    distances = valuation.resolve_distances(req, geo.block_attributes(sales))
+    sf = serving_features(completed, distances, fe.market_snapshot(feats), sales, fe.rate_history_load(t.rate_lines), encodings, t.towns)
+    return sf.withColumn("town_enc", F.coalesce("town_enc", F.lit(overall))).withColumn("flat_model_enc", F.coalesce("flat_model_enc", F.lit(overall)))
