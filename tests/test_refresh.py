@@ -109,3 +109,19 @@ def test_snapshot_round_trip(spark, sf001, tmp_out):
     got = {r["txn_id"]: r["resale_price"] for r in out.select("txn_id", "resale_price").collect()}
     exp = {str(r["txn_id"]): str(r["resale_price"]) for r in store.select("txn_id", "resale_price").collect()}
     assert got == exp
+
+
+def test_rate_json_shapes(spark):
+    from resalekit.sources.rate_json import unwrap_rate_json
+
+    # Payloads made up for the test, one per wrapper shape, with bad rows mixed in.
+    docs = [
+        '[{"end_of_day": "2024-01-02", "comp_sora_3m": 3.1}, 5, {"end_of_day": "bad", "comp_sora_3m": 1}]',
+        '{"result": {"records": [{"end_of_day": "2024-01-03", "comp_sora_3m": "3.2"}]}}',
+        '{"elements": [{"end_of_day": "2024-01-04", "comp_sora_3m": 3.3}], "rows": [{"end_of_day": "2024-01-09", "comp_sora_3m": 9}]}',
+        '{"end_of_day": "2024-01-05", "comp_sora_3m": 3.4}',
+        '{"other": 1}', 'not json', '{"data": [{"end_of_day": "2024-01-06", "comp_sora_3m": "n.a."}]}',
+    ]
+    df = spark.createDataFrame([(d,) for d in docs], "payload string")
+    got = sorted((str(r[0]), r[1]) for r in unwrap_rate_json(df).collect())
+    assert got == [("2024-01-02", 3.1), ("2024-01-03", 3.2), ("2024-01-04", 3.3), ("2024-01-05", 3.4)]
