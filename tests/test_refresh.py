@@ -125,3 +125,18 @@ def test_rate_json_shapes(spark):
     df = spark.createDataFrame([(d,) for d in docs], "payload string")
     got = sorted((str(r[0]), r[1]) for r in unwrap_rate_json(df).collect())
     assert got == [("2024-01-02", 3.1), ("2024-01-03", 3.2), ("2024-01-04", 3.3), ("2024-01-05", 3.4)]
+
+
+def test_geojson_point_rules(spark):
+    from resalekit.sources.geojson import scan_geojson_points
+
+    # Documents made up for the test.
+    doc1 = ('{"features": [{"geometry": {"type": "Point", "coordinates": [103.8, 1.3]}, "properties": {"NAME": "A"}},'
+            '{"geometry": {"type": "Polygon", "coordinates": [1, 2]}, "properties": {"NAME": "B"}},'
+            '{"geometry": {"type": "Point", "coordinates": [103.9]}, "properties": {"NAME": "C"}},'
+            '{"geometry": {"type": "Point", "coordinates": [103.7, 1.2]}, "properties": {"ADDRESSBUILDINGNAME": "D", "NAME": " "}},'
+            '{"geometry": {"type": "Point", "coordinates": [103.6, 1.1]}, "properties": {"NAME": "A"}}]}')
+    doc0 = '{"features": [{"geometry": {"type": "Point", "coordinates": ["x", 1.0]}, "properties": {"NAME": "E"}}]}'
+    df = spark.createDataFrame([(1, doc1), (0, doc0)], "doc_id int, doc string")
+    got = {r["name"]: (r["lat"], r["lng"]) for r in scan_geojson_points(df).collect()}
+    assert got == {"A": (1.3, 103.8)}
