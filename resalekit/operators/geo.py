@@ -10,8 +10,13 @@
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 from resalekit.functions import collapse_spaces, haversine_km, round_half_even, title_case
 from resalekit.operators import spatial
@@ -133,10 +138,50 @@ MAX_STREET_VARIANTS = 12
 TOKEN_PATTERN = r"[A-Z0-9]+(?:'[A-Z0-9]+)?"
 
 
-def _dedup_keep_first(arr: Column, key=lambda x: x) -> Column:
-    """Drop empty entries and later repeats (by ``key``) of an array, keeping order."""
-    keys = F.transform(arr, key)
-    return F.filter(arr, lambda x, i: (x != F.lit("")) & ~F.array_contains(F.slice(keys, 1, i), key(x)))
+_BLOCK_RE = re.compile(r"^\d+[A-Z]?$")
+_TOKEN_RE = re.compile(TOKEN_PATTERN)
+
+
+def _norm(text: str) -> str:
+    return re.sub(r"\s+", " ", text).strip()
+
+
+def build_candidates(address: str | None) -> list[str] | None:
+    """Ordered, case-insensitively distinct search texts of one address (see ``address_search_candidates``)."""
+    if address is None:
+        return None
+    raw = _norm(address)
+    suffix, core = "", raw
+    if raw.upper().endswith(" SINGAPORE"):
+        suffix, core = "SINGAPORE", raw[: -len(" SINGAPORE")].strip()
+    parts = core.split(maxsplit=1)
+    block, street = (parts[0].upper(), parts[1]) if len(parts) == 2 and _BLOCK_RE.match(parts[0].upper()) else ("", core)
+    tokens = _TOKEN_RE.findall(_norm(street).upper().replace(".", " "))
+    options = []
+    for i, tok in enumerate(tokens):
+        first = ("SAINT" if i < len(tokens) - 1 else "STREET") if tok == "ST" else STREET_EXPANSIONS.get(tok)
+        opts = [o for o in (first, tok, tok.replace("'", "") if "'" in tok else None) if o]
+        options.append(list(dict.fromkeys(opts)))
+    variants = [""] if tokens else []
+    for opts in options:
+        variants = [f"{v} {o}".strip() for v in variants for o in opts][:MAX_STREET_VARIANTS]
+    cands = [raw, raw.upper()]
+    for v in variants:
+        full = " ".join(p for p in (block, v, suffix) if p)
+        bare = " ".join(p for p in (block, v) if p)
+        cands += [full, bare] + ([full.replace("'", ""), bare.replace("'", "")] if "'" in full else [])
+    out, seen = [], set()
+    for cand in cands:
+        cand = _norm(cand)
+        if cand and cand.upper() not in seen:
+            seen.add(cand.upper())
+            out.append(cand)
+    return out
+
+
+@pandas_udf(ArrayType(StringType()))
+def candidates_udf(addresses: pd.Series) -> pd.Series:
+    return addresses.map(build_candidates)
 
 
 def address_search_candidates(sales: DataFrame) -> DataFrame:
@@ -152,57 +197,15 @@ def address_search_candidates(sales: DataFrame) -> DataFrame:
     return explode_candidates(addrs)
 
 
-def candidate_arrays(addrs: DataFrame) -> DataFrame:
-    """Add ``candidates`` (array of search texts) to a frame with ``full_address``."""
-    df = addrs.withColumn("_raw", collapse_spaces(F.col("full_address")))
-    has_suffix = F.upper("_raw").endswith(" SINGAPORE")
-    df = df.withColumn("_suffix", F.when(has_suffix, F.lit("SINGAPORE")).otherwise(F.lit("")))
-    df = df.withColumn("_core", F.when(has_suffix, F.trim(F.expr("substring(_raw, 1, length(_raw) - 10)"))).otherwise(F.col("_raw")))
-    first = F.regexp_extract("_core", r"^(\S+)\s+(.+)$", 1)
-    rest = F.regexp_extract("_core", r"^(\S+)\s+(.+)$", 2)
-    is_block = F.upper(first).rlike(r"^\d+[A-Z]?$") & (rest != "")
-    df = df.withColumn("_block", F.when(is_block, F.upper(first)).otherwise(F.lit("")))
-    df = df.withColumn("_street", F.when(is_block, rest).otherwise(F.col("_core")))
-    tokens = F.regexp_extract_all(F.regexp_replace(F.upper(collapse_spaces(F.col("_street"))), r"\.", " "), F.lit(TOKEN_PATTERN), 0)
-    df = df.withColumn("_tokens", tokens)
-    expansions = F.create_map(*[F.lit(x) for kv in STREET_EXPANSIONS.items() for x in kv])
-    n = F.size("_tokens")
-
-    def options(t, i):
-        saint = F.when(i < n - 1, F.lit("SAINT")).otherwise(F.lit("STREET"))
-        first_choice = F.when(t == "ST", saint).otherwise(F.try_element_at(expansions, t))
-        no_apos = F.when(F.instr(t, "'") > 0, F.regexp_replace(t, "'", ""))
-        return F.array_distinct(F.filter(F.array(first_choice, t, no_apos), lambda o: o.isNotNull() & (o != "")))
-
-    df = df.withColumn("_options", F.transform("_tokens", options))
-    start = F.array(F.lit("")).cast("array<string>")
-    variants = F.aggregate(
-        "_options",
-        start,
-        lambda acc, opts: F.slice(
-            F.flatten(F.transform(acc, lambda a: F.transform(opts, lambda o: F.when(a == "", o).otherwise(F.concat(a, F.lit(" "), o))))),
-            1,
-            MAX_STREET_VARIANTS,
-        ),
-    )
-    df = df.withColumn("_variants", F.when(n > 0, variants).otherwise(F.array().cast("array<string>")))
-
-    def per_variant(v):
-        full = F.concat_ws(" ", F.when(F.col("_block") != "", F.col("_block")), v, F.when(F.col("_suffix") != "", F.col("_suffix")))
-        bare = F.concat_ws(" ", F.when(F.col("_block") != "", F.col("_block")), v)
-        has_apos = F.instr(full, "'") > 0
-        return F.filter(
-            F.array(full, bare, F.when(has_apos, F.regexp_replace(full, "'", "")), F.when(has_apos, F.regexp_replace(bare, "'", ""))),
-            lambda x: x.isNotNull(),
-        )
-
-    all_c = F.concat(F.array(F.col("_raw"), F.upper("_raw")), F.flatten(F.transform("_variants", per_variant)))
-    all_c = F.transform(all_c, lambda x: collapse_spaces(x))
-    return df.select(*addrs.columns, _dedup_keep_first(all_c, lambda x: F.upper(x)).alias("candidates"))
-
-
 def explode_candidates(addrs: DataFrame) -> DataFrame:
-    arr = candidate_arrays(addrs)
+    """One row per distinct address and search text, numbered from 1.
+
+    The list of one address is short and order-dependent, so it is built by
+    a vectorised helper over Arrow batches of distinct addresses; the rows
+    are then ordinary Spark rows for joins against the gazetteer.
+    """
+    distinct = addrs.select("full_address").filter(F.col("full_address").isNotNull()).distinct()
+    arr = distinct.select("full_address", candidates_udf(F.col("full_address")).alias("candidates"))
     return arr.select("full_address", F.posexplode("candidates").alias("pos", "candidate")).select(
         "full_address", (F.col("pos") + 1).cast("int").alias("pos"), "candidate"
     )
