@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.window import Window
 
 from resalekit.functions import collapse_spaces, haversine_km, round_half_even, title_case
 from resalekit.operators import spatial
@@ -534,11 +535,6 @@ def _punctuation_variants(text: Column) -> list[Column]:
     ]
 
 
-def _dedup_exact(arr: Column) -> Column:
-    cleaned = F.transform(arr, lambda x: collapse_spaces(x))
-    return F.filter(cleaned, lambda x, i: (x != "") & ~F.array_contains(F.slice(cleaned, 1, i), x))
-
-
 def amenity_lookup_variants(amenities: DataFrame) -> DataFrame:
     """Ordered lookup texts for each school and mall name, each ending in ' SINGAPORE'.
 
@@ -560,8 +556,12 @@ def amenity_lookup_variants(amenities: DataFrame) -> DataFrame:
     )
     variants = F.when(F.col("kind").isin("primary_school", "high_demand_primary_school"), school).when(F.col("kind") == "major_mall", mall)
     out = named.withColumn("_v", variants).filter(F.col("_v").isNotNull())
-    out = out.select("kind", "name", F.posexplode(_dedup_exact(F.col("_v"))).alias("pos", "variant"))
-    return out.select("kind", "name", (F.col("pos") + 1).cast("int").alias("pos"), F.concat(F.col("variant"), F.lit(" SINGAPORE")).alias("variant"))
+    rows = out.select("kind", "name", F.posexplode("_v").alias("pos", "variant"))
+    rows = rows.withColumn("variant", collapse_spaces(F.col("variant"))).filter(F.col("variant").isNotNull() & (F.col("variant") != ""))
+    first = rows.groupBy("kind", "name", "variant").agg(F.min("pos").alias("pos"))
+    w = Window.partitionBy("kind", "name").orderBy("pos")
+    return first.select("kind", "name", F.row_number().over(w).cast("int").alias("pos"),
+                        F.concat(F.col("variant"), F.lit(" SINGAPORE")).alias("variant"))
 
 
 def amenity_lookup_variants_job(spark, tables_dir: str) -> DataFrame:
