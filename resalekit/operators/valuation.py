@@ -571,3 +571,39 @@ def comparison_factor_ranking_job(spark: SparkSession, tables_dir: str) -> DataF
     completed = complete_requests(req, t.resale_prices).join(req.select("request_id", "user_id"), "request_id")
     distances = resolve_distances(req, geo.block_attributes(t.resale_prices))
     return comparison_factor_ranking(completed, distances, town_factors(t.resale_prices, t.towns))
+
+
+# ------------------------------------------------------------ town estimates
+
+
+def representative_requests(sales: DataFrame, towns: DataFrame) -> DataFrame:
+    """One request per valid town: its most traded flat type (ties by name), other fields left to completion."""
+    counts = sales.groupBy("town", "flat_type").agg(F.count(F.lit(1)).alias("n"))
+    top = counts.groupBy("town").agg(F.min_by("flat_type", F.struct(-F.col("n"), F.col("flat_type"))).alias("flat_type"))
+    valid = towns.select(F.col("name").alias("town"))
+    req = valid.join(top, "town", "left").filter(F.col("flat_type").isNotNull())
+    return req.select(
+        F.xxhash64("town").alias("request_id"), "town", "flat_type",
+        *[F.lit(None).cast("string").alias(c) for c in ("flat_model", "storey_range", "street_name", "block")],
+        F.lit(None).cast("double").alias("floor_area"), F.lit(None).cast("int").alias("lease_commence"),
+    )
+
+
+def town_estimates(sales: DataFrame, towns: DataFrame, scorer: Scorer, as_of_year: int = AS_OF_YEAR, recent_year: int = 2023) -> DataFrame:
+    """Each town's representative flat valued by ``scorer``; without a score, the latest-year,
+    recent, then all-time mean price. ``market_low``/``market_high`` are the range over towns."""
+    completed = complete_requests(representative_requests(sales, towns), sales, as_of_year)
+    scored = scorer(completed.withColumn("year", F.lit(as_of_year)).withColumn("month_num", F.lit(6)))
+    latest = sales.groupBy("town").agg(F.max("year").alias("_ly"))
+    means = sales.join(latest, "town").groupBy("town").agg(
+        F.avg(F.when(F.col("year") == F.col("_ly"), F.col("resale_price"))).alias("latest_mean"),
+        F.avg(F.when(F.col("year") >= recent_year, F.col("resale_price"))).alias("recent_mean"),
+        F.avg("resale_price").alias("all_time_mean"),
+    )
+    out = scored.select("town", "flat_type", "price").join(means, "town", "left")
+    estimate = F.coalesce("price", "latest_mean", "recent_mean", "all_time_mean")
+    basis = F.when(F.col("price").isNotNull(), "model").when(F.col("latest_mean").isNotNull(), "latest").when(
+        F.col("recent_mean").isNotNull(), "recent").when(F.col("all_time_mean").isNotNull(), "all_time")
+    out = out.select("town", "flat_type", round_half_even(estimate).alias("estimate"), basis.alias("basis"))
+    w = Window.partitionBy()
+    return out.select("*", F.min("estimate").over(w).alias("market_low"), F.max("estimate").over(w).alias("market_high"))
