@@ -266,3 +266,33 @@ def serving_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     distances = valuation.resolve_distances(req, geo.block_attributes(sales))
     sf = serving_features(completed, distances, fe.market_snapshot(feats), sales, fe.rate_history_load(t.rate_lines), encodings, t.towns)
     return sf.withColumn("town_enc", F.coalesce("town_enc", F.lit(overall))).withColumn("flat_model_enc", F.coalesce("flat_model_enc", F.lit(overall)))
+
+
+def _scored_requests(spark: SparkSession, tables_dir: str, out_dir: str, params: dict | None = None):
+    """Train a model under ``out_dir`` and build the serving rows of every saved request."""
+    t = Tables(spark, tables_dir)
+    sales = t.resale_prices
+    feats = fe.training_features(sales, t.rate_lines, t.towns)
+    run = train_price_model(feats, f"{out_dir}/run", params=params)
+    rows = serving_features_job(spark, tables_dir)
+    return run, rows, f"{out_dir}/run/model"
+
+
+def feature_contributions_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, params: dict | None = None) -> DataFrame:
+    from resalekit.operators import attribution
+
+    out_dir = out_dir or scratch_path(spark, "attribution")
+    _, rows, model_dir = _scored_requests(spark, tables_dir, out_dir, params)
+    return attribution.feature_contributions(rows, attribution.load_trees(spark, model_dir), fe.MODEL_FEATURES, missing=MISSING)
+
+
+def dollar_impacts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from resalekit.operators import attribution
+
+    return attribution.dollar_impacts(feature_contributions_job(spark, tables_dir))
+
+
+def price_driver_ranking_job(spark: SparkSession, tables_dir: str, k: int = 5, direction: str | None = None) -> DataFrame:
+    from resalekit.operators import attribution
+
+    return attribution.rank_price_drivers(dollar_impacts_job(spark, tables_dir), k, direction)
