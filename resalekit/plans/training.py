@@ -125,11 +125,13 @@ def train_price_model(features: DataFrame, run_dir: str, trials: int = 0, seed:
     sinks.write_version(metrics, f"{run_dir}/metrics")
     meta = spark.createDataFrame([(json.dumps(list(fe.MODEL_FEATURES)), json.dumps(chosen), trees)], "feature_order STRING, params STRING, trees INT")
     sinks.write_version(meta, f"{run_dir}/manifest")
-    test_mape = metrics.filter(F.col("split") == "test").select("mape").first()
-    reg = spark.createDataFrame([(run_dir, float(test_mape[0]) if test_mape else None)], "run_dir STRING, test_mape DOUBLE").select(
-        F.current_timestamp().alias("trained_at"), "*", F.lit(False).alias("is_active")
-    )
-    sinks.append_part(reg, f"{run_dir}/../registry")
+    by_split = {r["split"]: r for r in metrics.collect()}
+    val = lambda split, m: float(by_split[split][m]) if split in by_split and by_split[split][m] is not None else None
+    reg = spark.createDataFrame(
+        [(run_dir, val("train", "mape"), val("validation", "mape"), val("test", "mape"), val("test", "rmse"), val("test", "r2"))],
+        "run_dir STRING, train_mape DOUBLE, validation_mape DOUBLE, test_mape DOUBLE, test_rmse DOUBLE, test_r2 DOUBLE",
+    ).select(F.current_timestamp().alias("trained_at"), "*", F.lit(False).alias("is_active"))
+    sinks.append_part(reg, f"{run_dir.rsplit('/', 1)[0]}/registry")
     return {"model": final, "scored": scored, "metrics": metrics, "data": data, "trees": trees, "params": chosen}
 
 
@@ -296,3 +298,23 @@ def price_driver_ranking_job(spark: SparkSession, tables_dir: str, k: int = 5, d
     from resalekit.operators import attribution
 
     return attribution.rank_price_drivers(dollar_impacts_job(spark, tables_dir), k, direction)
+
+
+def run_history(registry: DataFrame, as_of=None, limit: int = 40, stale_days: int = 45) -> DataFrame:
+    """The latest ``limit`` valid runs (with a test MAPE): metrics, active flag, train-test gap and staleness."""
+    valid = registry.filter(F.col("test_mape").isNotNull())
+    ref = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+    latest = valid.orderBy(F.desc("trained_at"), F.desc("run_dir")).limit(limit)
+    age = F.datediff(ref, F.col("trained_at"))
+    return latest.select(
+        "run_dir", "trained_at", "train_mape", "validation_mape", "test_mape", "test_rmse", "test_r2", "is_active",
+        (F.col("test_mape") - F.col("train_mape")).alias("train_test_gap"), age.alias("age_days"), (age > stale_days).alias("stale"),
+    )
+
+
+def run_history_job(spark: SparkSession, tables_dir: str, runs_root: str | None = None) -> DataFrame:
+    """Train one run from the tables under ``runs_root`` and list the runs registered there."""
+    t = Tables(spark, tables_dir)
+    runs_root = runs_root or scratch_path(spark, "runs")
+    train_price_model(fe.training_features(t.resale_prices, t.rate_lines, t.towns), f"{runs_root}/run-{sinks.new_version_id()}")
+    return run_history(sinks.read_current(spark, f"{runs_root}/registry"))

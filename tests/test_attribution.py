@@ -23,3 +23,18 @@ def test_contributions_sum_to_prediction(spark, sf001, tmp_out):
     assert worst <= 40  # whole-unit rounding of up to ~35 features
     ranked = attribution.rank_price_drivers(impacts, k=3).collect()
     assert ranked and all(r["rank"] <= 3 and r["impact"] != 0 for r in ranked)
+
+
+def test_run_history_flags(spark):
+    import datetime as dt
+
+    reg = spark.createDataFrame([
+        ("r1", dt.datetime(2026, 1, 1), 3.0, 3.5, 4.0, 1.0, 0.9, False),
+        ("r2", dt.datetime(2026, 3, 1), 2.0, 3.0, None, None, None, False),
+        ("r3", dt.datetime(2026, 3, 10), 2.5, 3.0, 3.6, 1.0, 0.9, True),
+    ], "run_dir string, trained_at timestamp, train_mape double, validation_mape double, test_mape double, test_rmse double, "
+       "test_r2 double, is_active boolean")
+    out = {r["run_dir"]: r for r in training.run_history(reg, as_of=dt.datetime(2026, 3, 20)).collect()}
+    assert set(out) == {"r1", "r3"}
+    assert out["r1"]["stale"] and not out["r3"]["stale"] and out["r3"]["is_active"]
+    assert abs(out["r1"]["train_test_gap"] - 1.0) < 1e-12
