@@ -191,16 +191,21 @@ def usage_quota_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
 # ------------------------------------------------------------- debounce views
 
 
-def _debounce_burst(pdf: pd.DataFrame, seconds: float) -> pd.DataFrame:
-    pdf = pdf.sort_values(["created_at", "id"])
-    keep, last = [], None
+def _debounce_sorted(batches, seconds: float):
+    """Keep-or-drop for rows sorted by (user, feature, burst, created_at, id); state carries across batches."""
     gap = pd.Timedelta(seconds=seconds)
-    for t in pdf["created_at"]:
-        ok = last is None or t - last >= gap
-        keep.append(ok)
-        if ok:
-            last = t
-    return pdf[keep][["id", "user_id", "feature", "created_at"]]
+    key, last = None, None
+    for pdf in batches:
+        keep = []
+        for u, f, b, t in zip(pdf["user_id"], pdf["feature"], pdf["_burst"], pdf["created_at"]):
+            k = (u, f, b)
+            if k != key:
+                key, last = k, None
+            ok = last is None or t - last >= gap
+            keep.append(ok)
+            if ok:
+                last = t
+        yield pdf[keep][["id", "user_id", "feature", "created_at"]]
 
 
 def debounce_views(log: DataFrame, seconds: float = 20.0) -> DataFrame:
@@ -208,24 +213,25 @@ def debounce_views(log: DataFrame, seconds: float = 20.0) -> DataFrame:
 
     A view at least ``seconds`` after the previous view is always kept, so
     the log splits into bursts of closely spaced views that are independent
-    of each other. Bursts are numbered with a windowed running sum; only the
-    order-dependent rule inside each burst runs in pandas, one burst per call.
+    of each other. Bursts are numbered with a windowed running sum; rows of
+    multi-view bursts are hash-partitioned by burst, sorted within each
+    partition, and the order-dependent rule runs once per partition in pandas.
     """
     log = dedup_log(log).select("id", "user_id", "feature", "created_at")
     w = Window.partitionBy("user_id", "feature").orderBy("created_at", "id")
     prev = F.lag("created_at").over(w)
     gap_us = F.unix_micros(F.col("created_at")) - F.unix_micros(prev)
     starts = F.when(prev.isNull() | (gap_us >= F.lit(int(round(seconds * 1_000_000)))), 1).otherwise(0)
-    marked = log.withColumn("_start", starts).withColumn("_burst", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    singles = marked.filter(F.col("_start") == 1)
-    multi_keys = marked.groupBy("user_id", "feature", "_burst").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    multi = marked.join(multi_keys.select("user_id", "feature", "_burst"), ["user_id", "feature", "_burst"], "left_semi")
-    schema = "id long, user_id long, feature string, created_at timestamp"
-    decided = multi.select("id", "user_id", "feature", "created_at", "_burst").groupBy("user_id", "feature", "_burst").applyInPandas(
-        lambda pdf: _debounce_burst(pdf, seconds), schema
-    )
-    lone = singles.join(multi_keys.select("user_id", "feature", "_burst"), ["user_id", "feature", "_burst"], "left_anti")
-    return lone.select("id", "user_id", "feature", "created_at").unionByName(decided)
+    nxt = F.lead("created_at").over(w)
+    next_gap = F.unix_micros(nxt) - F.unix_micros(F.col("created_at"))
+    ends = nxt.isNull() | (next_gap >= F.lit(int(round(seconds * 1_000_000))))
+    marked = log.withColumn("_start", starts).withColumn("_alone", ends).withColumn(
+        "_burst", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    lone = marked.filter((F.col("_start") == 1) & F.col("_alone")).select("id", "user_id", "feature", "created_at")
+    multi = marked.filter(~((F.col("_start") == 1) & F.col("_alone"))).select("id", "user_id", "feature", "created_at", "_burst")
+    ordered = multi.repartition("user_id", "feature", "_burst").sortWithinPartitions("user_id", "feature", "_burst", "created_at", "id")
+    decided = ordered.mapInPandas(lambda it: _debounce_sorted(it, seconds), "id long, user_id long, feature string, created_at timestamp")
+    return lone.unionByName(decided)
 
 
 def debounce_views_job(spark: SparkSession, tables_dir: str, seconds: float = 20.0) -> DataFrame:

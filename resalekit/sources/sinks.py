@@ -14,6 +14,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _jpath(spark: SparkSession, path: str):
@@ -42,6 +43,10 @@ def _committed(spark: SparkSession, dest: str, kind: str) -> list[str]:
 
 
 def _writer(df: DataFrame, fmt: str, partition_by, options):
+    if partition_by:
+        # Range-partition on the partition columns (a row hash breaks ties) so each task writes a few
+        # partition folders, and a partition value holding many rows is still split over tasks.
+        df = df.repartitionByRange(*[F.col(c) for c in partition_by], F.xxhash64(*[F.col(c) for c in df.columns]))
     w = df.write.mode("errorifexists").format(fmt)
     for k, v in (options or {}).items():
         w = w.option(k, v)
