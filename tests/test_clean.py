@@ -15,6 +15,7 @@ RAW_SCHEMA = (
 
 
 def raw_row(line_no, **kw):
+    """A raw extract line made up for the test; keyword arguments inject dirty values."""
     base = dict(source_file="f1.csv", line_no=line_no, month="2020-03", town="bedok ", flat_type="4 ROOM",
                 block="12a", street_name="SAMPLE NTH RD", storey_range="07 TO 09", floor_area_sqm="92",
                 flat_model="Model A", lease_commence_date="1985", remaining_lease="64 years 02 months",

@@ -23,6 +23,7 @@ def test_features_match_sql(spark, sf001, job, sql):
 
 
 def test_expanding_encoding_example(spark):
+    # Rows made up for the test.
     rows = [(1, "A", 2020, 1, 1.0), (2, "B", 2020, 1, 3.0), (3, "A", 2020, 2, 5.0), (4, "B", 2020, 2, 7.0)]
     df = spark.createDataFrame(rows, "txn_id long, town string, year int, month_num int, t double")
     got = {r["txn_id"]: r["town_enc"] for r in fe.expanding_target_encode(

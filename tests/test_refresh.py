@@ -29,6 +29,7 @@ def test_refresh_mode_full_on_empty_store(spark, sf001):
 
 
 def test_scan_raw_csv_header_layouts(spark, tmp_out):
+    # Two vintage files made up for the test, with different header layouts.
     folder = os.path.join(tmp_out, "raw")
     os.makedirs(folder)
     write(os.path.join(folder, "a_old.csv"),
@@ -86,6 +87,7 @@ def test_incremental_load_is_idempotent(spark, sf001, tmp_out):
 
 
 def test_upload_skips_stored_sale_with_new_price(spark, sf001, tmp_out):
+    # An uploaded line made up for the test: a stored sale with a changed price.
     store = spark.read.parquet(f"{sf001}/resale_prices.parquet")
     s = store.filter(F.col("storey_range").isNotNull()).first()
     raw = spark.createDataFrame(

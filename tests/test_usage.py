@@ -28,6 +28,7 @@ def test_usage_matches_sql(spark, sf001, job, sql):
 
 
 def _log(spark, rows):
+    """Usage-log rows made up for the test."""
     return spark.createDataFrame(rows, "id long, user_id long, feature string, created_at timestamp")
 
 

@@ -32,6 +32,7 @@ def test_completion_fills_and_records(spark, sf001):
 
 
 def test_completion_rules_on_small_rows(spark):
+    # Sales and requests made up for the test, with blank and lower-case fields.
     sales = spark.createDataFrame([
         ("T", "4 Room", "S1", "1", "Model A", "01 TO 03", 90.0, 1990),
         ("T", "4 Room", "S1", "1", "Model A", "04 TO 06", 100.0, 1992),
@@ -111,6 +112,7 @@ def test_lease_watch_examples(spark):
 
 
 def test_key_tradeoff_order(spark):
+    # Saved valuations made up for the test.
     req = spark.createDataFrame([
         (1, 1, 500000.0, 90.0, 1990), (2, 1, 600000.0, 95.0, 2010),
         (3, 2, 400000.0, 80.0, 2000), (4, 2, 480000.0, 100.0, 2005),
