@@ -114,6 +114,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> D
     return found.where(F.col("covered") >= least).select(F.col("id").alias("doc_id"), "item_id", "covered")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
+    return docs.join(contaminated(docs, benchmark, least).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def contaminated_job(spark: SparkSession, folder: str) -> DataFrame:
     """The ``benchmark`` items that ``documents`` hold."""
     return contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

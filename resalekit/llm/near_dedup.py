@@ -220,6 +220,15 @@ def near_duplicates(docs: DataFrame, run_words: int = 5, percent: int = 80) -> D
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, run_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` per near-duplicate group, the one with the smallest id, with all its columns.
+
+    Repeated rows of that id go too. Rows without an id stay.
+    """
+    gone = near_duplicates(docs, run_words, percent).where("not kept").select("doc_id")
+    return docs.where("doc_id is not null").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id is null"))
+
+
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all ``documents`` at 80 % shared two-word runs."""
     return near_duplicates(read_table(spark, folder, "documents"), run_words=2)

@@ -9,7 +9,7 @@ separate labelled rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from resalekit.llm.common import read_table, stored, text_bytes, texts_only
 from resalekit.llm.words import word_hashes, word_spans
@@ -116,8 +117,8 @@ def with_features(docs: DataFrame, lexicon: np.ndarray, weights: np.ndarray, kee
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * len(FEATURES), pa.int32()), pa.array(found.ravel()))
             yield pa.record_batch([*(batch.column(c) for c in keep), lists], [*keep, "x"])
 
-    kinds = dict(docs.dtypes)
-    measured = docs.select(*keep, "text").mapInArrow(measure, ", ".join([*(f"{c} {kinds[c]}" for c in keep), "x array<double>"]))
+    schema = T.StructType([*(docs.schema[c] for c in keep), T.StructField("x", T.ArrayType(T.DoubleType()))])
+    measured = docs.select(*keep, "text").mapInArrow(measure, schema)
     return measured.select(*keep, M.array_to_vector("x").alias("features"))
 
 
@@ -126,36 +127,52 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score every whole text; learn from ``labels`` (``doc_id``, ``toxic``) that are not held out.
+def learn_scorer(docs: DataFrame, labels: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Learn from ``labels`` (``doc_id``, ``toxic``) of ``docs`` that are not held out.
 
-    Returns ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on), one row
-    per input row. Null and empty texts are scored as texts without words. With labels of one kind
-    only, every score is their mean; without labels, 0.
+    The result takes a table with ``row`` and ``text`` and gives ``row`` and ``score``. With too few
+    labels of one kind every score is the labels' mean; without labels, 0.
     """
-    docs = texts_only(docs)
     usable = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic is not null")
     usable = usable.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(20))
-    sample = stored(docs.join(F.broadcast(chosen), "doc_id").withColumn("part", part), "labelled")
+    sample = stored(texts_only(docs).join(F.broadcast(chosen), "doc_id").withColumn("part", part), "labelled")
     lexicon, weights = learn_lexicon(sample.where("part < 10"))
     rows = stored(with_features(sample.where("part >= 10").withColumn("label", F.col("toxic").cast("double")), lexicon, weights, ["part", "label"]), "features")
-    kinds = {(bool(part), label): n for part, label, n in rows.groupBy((F.col("part") >= 17).alias("calibrate"), "label").count().collect()}
-    scored = with_features(docs, lexicon, weights, ["doc_id"])
-    if min(kinds.get((part, label), 0) for part in (False, True) for label in (0.0, 1.0)) == 0:
-        score = F.lit(float(sample.agg(F.avg("toxic")).first()[0] or 0))
-    else:
-        trees = GBTClassifier(maxDepth=4, maxIter=30, stepSize=0.2, minInstancesPerNode=5, subsamplingRate=0.8, seed=5, cacheNodeIds=False)
-        trees = trees.fit(rows.where("part < 17").coalesce(4)).setPredictionCol("").setRawPredictionCol("")
-        toxic = M.vector_to_array("probability")[1]
-        calibrated = IsotonicRegression(featuresCol="raw").fit(trees.transform(rows.where("part >= 17")).select("label", toxic.alias("raw")))
-        scored = calibrated.transform(trees.transform(scored).select("doc_id", toxic.alias("raw")))
-        score = F.least(F.greatest(0.98 * F.col("prediction") + 0.02 * F.col("raw"), F.lit(0.0)), F.lit(1.0))  # the raw part orders ties
-    scored = scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    kinds = {(late, label): n for late, label, n in rows.groupBy((F.col("part") >= 17).alias("late"), "label").count().collect()}
+    if min(kinds.get((late, label), 0) for late in (False, True) for label in (0.0, 1.0)) == 0:
+        mean = float(sample.agg(F.avg("toxic")).first()[0] or 0)
+        return lambda table: table.select("row", F.lit(mean).alias("score"))
+    trees = GBTClassifier(maxDepth=4, maxIter=30, stepSize=0.2, minInstancesPerNode=5, subsamplingRate=0.8, seed=5)
+    trees = trees.fit(rows.where("part < 17").coalesce(4)).setPredictionCol("").setRawPredictionCol("")
+    raw = M.vector_to_array("probability")[1].alias("raw")
+    calibrated = IsotonicRegression(featuresCol="raw").fit(trees.transform(rows.where("part >= 17")).select("label", raw))
+    score = 0.98 * F.col("prediction") + 0.02 * F.col("raw")  # the trees' own output orders equal probabilities
+
+    def scorer(table: DataFrame) -> DataFrame:
+        measured = trees.transform(with_features(table, lexicon, weights, ["row"])).select("row", raw)
+        return calibrated.transform(measured).select("row", F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)).alias("score"))
+
+    return scorer
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score every whole text: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
+
+    One row per input row. Null and empty texts are scored as texts without words.
+    """
+    scored = learn_scorer(docs, labels)(texts_only(docs).select(F.col("doc_id").alias("row"), "text"))
+    scored = scored.select(F.col("row").alias("doc_id"), held_out(F.col("row")).alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that score below 0.5, with all their columns."""
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+    return learn_scorer(docs, labels)(rows).where("score < 0.5").select("row.*")
+
+
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all ``documents``, learned from ``labels``."""
     return toxicity_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
