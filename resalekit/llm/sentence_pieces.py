@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ _WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 class PieceCodec:
     """Encodes and decodes under a pair-merging SentencePiece model with byte fallback."""
 
-    def __init__(self, model: str, remembered: int = 700_000):
+    def __init__(self, model: str, remembered: int = 500_000):
         self.library = sentencepiece.SentencePieceProcessor(model_file=model)
         pieces = [self.library.id_to_piece(i) for i in range(self.library.vocab_size())]
         plain = [i for i in range(len(pieces)) if not (self.library.is_byte(i) or self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_unused(i))]
@@ -45,7 +46,7 @@ class PieceCodec:
         self.shown = np.array([chr(self.byte[i]) if i in self.byte else p.replace(MARK, " ") for i, p in enumerate(pieces)], object)
         self.high = np.array([self.byte.get(i, 0) > 127 for i in range(len(pieces))])  # part of a longer character
         self.remembered = remembered
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
 
     def _cut(self, text: str) -> list[str]:
         if not text:
@@ -58,13 +59,13 @@ class PieceCodec:
         if len(self.words) + len(new) > self.remembered:
             self.words = {}
         runs = {w for w in new if w.startswith(MARK * 2)}  # runs of marks merge last, from the left
-        self.words.update({w: self.library.encode(w[1:].replace(MARK, " ")) for w in runs})
+        self.words.update({w: np.array(self.library.encode(w[1:].replace(MARK, " ")), np.int32).tobytes() for w in runs})
         for word, last, _ in self.encoder.walk(new - runs):
             ids = []
             for piece in self.encoder.split(word, last):
                 found = self.ids.get(piece)
                 ids += [found] if found is not None else [self.byte_ids[b] for b in piece.encode()]
-            self.words[word] = ids
+            self.words[word] = array("i", ids).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The piece ids of each text, without begin or end tokens."""
@@ -72,9 +73,12 @@ class PieceCodec:
         if new := set().union(*cuts).difference(self.words):
             self._learn(new)
         for i, cut in enumerate(cuts):
-            if any(w not in self.words for w in cut):  # forgotten to make room
+            try:
+                ids = b"".join(map(self.words.__getitem__, cut))
+            except KeyError:  # forgotten to make room
                 self._learn(set().union(*cuts[i:]).difference(self.words))
-            yield np.fromiter(chain.from_iterable(map(self.words.__getitem__, cut)), np.int32)
+                ids = b"".join(map(self.words.__getitem__, cut))
+            yield np.frombuffer(ids, np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; bytes that are no valid UTF-8 become U+FFFD."""
@@ -86,6 +90,12 @@ class PieceCodec:
         return text[1:] if text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def piece_codec(model: str) -> PieceCodec:
+    """One codec per worker process, which keeps the words it has learned from task to task."""
+    return PieceCodec(model)
+
+
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """Piece ids of every whole text, checked by decoding them again.
 
@@ -94,7 +104,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
+        codec = piece_codec(model)
         for batch in batches:
             done = 0
             for texts in text_groups((text or "" for text in batch.column("text").to_pylist()), 4_000_000):

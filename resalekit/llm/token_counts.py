@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ def _byte_characters() -> dict[str, str]:
 class PrefixCounter:
     """Token counts under a byte-level BPE tokenizer file, kept per distinct word."""
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 800_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         shown = str.maketrans(_byte_characters())
@@ -90,6 +91,12 @@ class PrefixCounter:
         return size + max(i for i in range(len(raw)) if inside[i] <= limit and raw[i] & 0xC0 != 0x80)
 
 
+@lru_cache(maxsize=1)
+def prefix_counter(path: str) -> PrefixCounter:
+    """One counter per worker process, which keeps the words it has learned from task to task."""
+    return PrefixCounter(path)
+
+
 def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame:
     """Token counts of whole texts, and where to cut each text to stay within ``limit``.
 
@@ -99,7 +106,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(tokenizer)
+        counter = prefix_counter(tokenizer)
         for batch in batches:
             rows, sizes = [], iter(map(len, text_bytes(batch.column("text"))))
             for texts in text_groups(text or "" for text in batch.column("text").to_pylist()):
