@@ -12,7 +12,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,30 +31,54 @@ ROWS = 256
 class ChunkEncoder:
     """Token ids under a byte-level tokenizer file; each distinct word is encoded once."""
 
-    def __init__(self, path: str, remembered: int = 700_000):
+    def __init__(self, path: str, remembered: int = 500_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the tasks are parallel already
         self.library = tokenizers.Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
         self.special = tuple(t.content for t in self.library.get_added_tokens_decoder().values())
         self.remembered = remembered
-        self.ids: dict[str, list[int]] = {}
+        self.kind = np.dtype(np.uint16 if self.library.get_vocab_size() <= 2**16 else np.uint32)
+        self.ids: dict[str, bytes] = {}
 
     def _learn(self, new: set[str]) -> None:
         if len(self.ids) + len(new) > self.remembered:
             self.ids = {}
-        words = list(new)
-        for a in range(0, len(words), 50_000):
-            part = words[a : a + 50_000]
-            self.ids.update(zip(part, (x.ids for x in self.library.encode_batch_fast(part, add_special_tokens=False))))
+        words = sorted(new.difference(self.special))
+        self.ids.update({s: self._alone(s) for s in new.intersection(self.special)})
+        if not self.special:
+            self.ids.update({w: self._alone(w) for w in words})
+            return
+        # a special token between words keeps them apart and shows where each one ends
+        between = self.special[0]
+        mark = self.library.token_to_id(between)
+        for a in range(0, len(words), 1000):
+            part = words[a : a + 1000]
+            ids = np.array(self.library.encode(between.join(part), add_special_tokens=False).ids)
+            raw, width = ids.astype(self.kind).tobytes(), self.kind.itemsize
+            cuts = [-1, *np.flatnonzero(ids == mark).tolist(), len(ids)]
+            self.ids.update({w: raw[(x + 1) * width : y * width] for w, x, y in zip(part, cuts, cuts[1:])})
+
+    def _alone(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         cuts = [chunks(text, self.special) for text in texts]
         if new := set().union(*cuts).difference(self.ids):
             self._learn(new)
         for i, cut in enumerate(cuts):
-            if any(c not in self.ids for c in cut):  # forgotten to make room
+            try:
+                ids = b"".join(map(self.ids.__getitem__, cut))
+            except KeyError:  # forgotten to make room
                 self._learn(set().union(*cuts[i:]).difference(self.ids))
-            yield np.fromiter(chain.from_iterable(map(self.ids.__getitem__, cut)), np.uint32)
+                ids = b"".join(map(self.ids.__getitem__, cut))
+            yield np.frombuffer(ids, self.kind)
+
+
+@lru_cache(maxsize=1)
+def chunk_encoder(path: str) -> ChunkEncoder:
+    """One encoder per worker process, which keeps the words it has learned from task to task."""
+    return ChunkEncoder(path)
 
 
 class SequenceWriter:
@@ -121,8 +145,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     folder = folder.replace("file:/", "file:///") if folder.startswith("file:/") and not folder.startswith("file://") else folder
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, part = ChunkEncoder(tokenizer), None, 0
-        kind = pa.uint16() if encoder.library.get_vocab_size() <= 2**16 else pa.uint32()
+        encoder, writer, part = chunk_encoder(tokenizer), None, 0
         for batch in batches:
             doc_ids = iter(batch.column("doc_id").to_pylist())
             for texts in text_groups((text or "" for text in batch.column("text").to_pylist()), 4_000_000):
@@ -130,8 +153,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                     if writer is None:
                         part = batch.column("part")[0].as_py()
                         path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.arrow"
-                        writer = SequenceWriter(path, kind, length)
-                    writer.add(next(doc_ids), np.append(ids, np.uint32(end_id)))
+                        writer = SequenceWriter(path, pa.from_numpy_dtype(encoder.kind), length)
+                    writer.add(next(doc_ids), np.append(ids, encoder.kind.type(end_id)))
         if writer:
             yield pa.record_batch([pa.array([part]), pa.array([path]), pa.array([writer.close()])], ["part", "file", "n_ids"])
 
