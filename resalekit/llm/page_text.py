@@ -13,13 +13,12 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from resalekit.llm.common import read_table, stored, task_count
-from resalekit.llm.words import word_hashes
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|title|object)\b.*?(?:</(?P=raw)\s*>|\Z)"""
@@ -161,7 +160,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             found = []
             for source in batch.column("html"):
                 texts = [line.text for line in page_lines(source.as_py() or "")]
-                found.append([(int(word_hashes(np.frombuffer(t.encode("utf-8", "replace"), np.uint8), False).sum(dtype=np.uint64)) & (2**63 - 1), len(t)) for t in texts])
+                found.append([(xxh3_64_intdigest(t.encode("utf-8", "replace")) >> 1, len(t)) for t in texts])
             lines = pa.array([[{"hash": h, "size": n} for h, n in x] for x in found], pa.list_(pa.struct([("hash", pa.int64()), ("size", pa.int64())])))
             yield pa.record_batch([batch.column("host"), batch.column("path"), batch.column("key"), lines], ["host", "path", "key", "lines"])
 
