@@ -457,7 +457,7 @@ def _amenities(spark, tables_dir):
 
 
 def amenity_reference_load_job(spark, tables_dir: str) -> DataFrame:
-    return amenity_reference_load(_amenities(spark, tables_dir))
+    return amenity_reference_load(_amenities(spark, tables_dir)).select("kind", "name", "lat", "lng", "rank", "canonical_name")
 
 
 def ranked_school_matching_job(spark, tables_dir: str) -> DataFrame:

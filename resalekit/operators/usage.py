@@ -19,8 +19,6 @@ LOCAL_OFFSET_HOURS = 8
 SUSPENDED_PREFIX = "__SUSPENDED__::"
 DEFAULT_PRICE = 4.9
 WEEKS_PER_MONTH = 4.345
-# Above this many rows a top-k buffer per task is costly; check first whether every candidate is wanted.
-TOP_K_BUFFER_LIMIT = 1_000_000
 
 
 def dedup_log(log: DataFrame) -> DataFrame:
@@ -603,13 +601,8 @@ def sample_rows(sales: DataFrame, n: int = 20_000, seed: int = 0) -> DataFrame:
     """
     cols = ["txn_id", "resale_price", "floor_area_sqm", "flat_type", "town"]
     cand = sales.select(*cols).dropna(subset=cols[1:])
-    if n >= TOP_K_BUFFER_LIMIT and cand.count() <= n:
-        return cand
     return cand.orderBy(seeded_order(seed, "txn_id"), "txn_id").limit(n)
 
 
-DEBOUNCE_VIEWS_EXAMPLE = "Views at 0, 15, 30, 45 and 50 s keep 0, 30 and 50."
-
-
 def sample_rows_job(spark: SparkSession, tables_dir: str, n: int = 20_000, seed: int = 0) -> DataFrame:
     return sample_rows(Tables(spark, tables_dir).resale_prices, n, seed)

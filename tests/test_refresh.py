@@ -86,6 +86,15 @@ def test_incremental_load_is_idempotent(spark, sf001, tmp_out):
     assert second["mode"] == "skip" or second["inserted"] == 0
 
 
+def test_a_newer_line_adds_one_row_to_a_loaded_store(spark, sf001, tmp_out):
+    base = spark.read.parquet(f"{sf001}/resale_prices.parquet")
+    raw = spark.read.parquet(f"{sf001}/resale_raw.parquet")
+    refresh.resale_incremental_load(raw, base, tmp_out)
+    # A sale made up for the test; the stored rows with unreadable months must not be added again.
+    newer = raw.filter("month = '2026-08' and resale_price rlike '^[1-9][0-9]+$'").limit(1).withColumns({"month": F.lit("2026-09"), "line_no": F.lit(10**7)})
+    assert refresh.resale_incremental_load(raw.unionByName(newer), base, tmp_out)["inserted"] == 1
+
+
 def test_upload_skips_stored_sale_with_new_price(spark, sf001, tmp_out):
     # An uploaded line made up for the test: a stored sale with a changed price.
     store = spark.read.parquet(f"{sf001}/resale_prices.parquet")
