@@ -493,21 +493,22 @@ def key_tradeoff(requests: DataFrame, distances: DataFrame, as_of_year: int = AS
     'lease' when remaining leases differ by more than 10 years (best value =
     lowest price per lease year), else 'area' when areas differ by more than
     10 m2 (lowest price per m2), else 'station' when station distances
-    differ by at least 0.2 km (nearest station). Sets with fewer than two
+    differ by at least 0.2 km (nearest station). A valuation that lacks a value
+    takes no part in its comparison. Sets with fewer than two
     valuations or no applicable trade-off give no row.
     """
     r = requests.join(distances.select("request_id", "dist_mrt"), "request_id", "left")
     lease = F.greatest(F.lit(0), F.lit(99) - (F.lit(as_of_year) - F.col("lease_commence")))
-    r = r.withColumn("_lease", lease).withColumn("_per_year", F.try_divide("predicted_price", F.when(F.col("_lease") > 0, F.col("_lease"))))
+    r = r.withColumn("_lease", F.when(F.col("lease_commence").isNotNull(), lease)).withColumn("_per_year", F.try_divide("predicted_price", F.when(F.col("_lease") > 0, F.col("_lease"))))
     r = r.withColumn("_psf", F.try_divide("predicted_price", F.when(F.col("floor_area") > 0, F.col("floor_area"))))
     g = r.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_n"),
         (F.max("_lease") - F.min("_lease")).alias("lease_spread"),
         (F.max("floor_area") - F.min("floor_area")).alias("area_spread"),
         (F.max("dist_mrt") - F.min("dist_mrt")).alias("station_spread"),
-        F.min_by("request_id", F.struct("_per_year", "request_id")).alias("_best_lease"),
-        F.min_by("request_id", F.struct("_psf", "request_id")).alias("_best_area"),
-        F.min_by("request_id", F.struct("dist_mrt", "request_id")).alias("_best_station"),
+        F.min_by("request_id", F.when(F.col("_per_year").isNotNull(), F.struct("_per_year", "request_id"))).alias("_best_lease"),
+        F.min_by("request_id", F.when(F.col("_psf").isNotNull(), F.struct("_psf", "request_id"))).alias("_best_area"),
+        F.min_by("request_id", F.when(F.col("dist_mrt").isNotNull(), F.struct("dist_mrt", "request_id"))).alias("_best_station"),
     ).filter(F.col("_n") >= 2)
     pick = (
         F.when(F.col("lease_spread") > LEASE_SPREAD_YEARS, F.struct(F.lit("lease").alias("t"), F.col("lease_spread").cast("double").alias("s"), F.col("_best_lease").alias("b")))
