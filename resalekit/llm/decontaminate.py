@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resalekit.llm.common import read_table, text_bytes, texts_only
+from resalekit.llm.common import read_table, stored, text_bytes, texts_only
 from resalekit.llm.words import run_hashes, word_hashes, word_spans
 
 WINDOW = 5
@@ -105,6 +105,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> D
     items = items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "window", F.col("slots").alias("asked"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
     hits = template_windows(docs, _bitmap(items)).join(items, "window").withColumn("shift", F.col("at") - F.col("item_at"))
+    hits = stored(hits, "template-hits")  # read twice below; the texts are cut into windows once
     place = ["id", "item_id", "shift"]
     filled = hits.select(*place, F.explode(F.arrays_zip("asked", "slots")).alias("x")).where("x.asked <> 0")
     filled = filled.groupBy(*place, "x.asked").agg(F.min("x.slots").alias("low"), F.max("x.slots").alias("high"))
