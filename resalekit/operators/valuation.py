@@ -527,7 +527,7 @@ def key_tradeoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -------------------------------------------------- comparison factor ranking
 
-MICRO_FACTORS = ("floor_area", "lease_commence", "storey_midpoint", "dist_mrt", "dist_primary_school", "dist_hawker_centre",
+MICRO_FACTORS = ("floor_area", "remaining_lease", "storey_midpoint", "dist_mrt", "dist_primary_school", "dist_hawker_centre",
                  "dist_major_mall", "dist_high_demand_primary_school")
 MACRO_FACTORS = ("town_avg_price", "town_volume", "town_dist_cbd", "is_mature_estate")
 
@@ -542,11 +542,13 @@ def town_factors(sales: DataFrame, towns: DataFrame, since_year: int = 2023) ->
     return recent.join(cbd, "town", "full").join(mature, "town", "left")
 
 
-def comparison_factor_ranking(completed: DataFrame, distances: DataFrame, factors: DataFrame, k: int = 2) -> DataFrame:
+def comparison_factor_ranking(completed: DataFrame, distances: DataFrame, factors: DataFrame, k: int = 2,
+                              as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Per user's comparison set: the ``k`` micro (property) and macro (town) factors with the largest
     ``(max - min) / mean``; macro factors divide by the mean over all towns, booleans score 1 when they differ."""
     r = completed.join(distances.drop("source"), "request_id").withColumn("storey_midpoint", _storey_mid(F.col("storey_range")))
-    r = r.join(factors, "town", "left")
+    left = F.greatest(F.lit(0), F.lit(99) - (F.lit(as_of_year) - F.col("lease_commence")))
+    r = r.withColumn("remaining_lease", F.when(F.col("lease_commence").isNotNull(), left)).join(factors, "town", "left")
     parts = [F.struct(F.lit("micro").alias("grp"), F.lit(c).alias("factor"), F.col(c).cast("double").alias("v")) for c in MICRO_FACTORS]
     parts += [F.struct(F.lit("macro").alias("grp"), F.lit(c).alias("factor"), F.col(c).cast("double").alias("v")) for c in MACRO_FACTORS]
     long = r.select("user_id", F.explode(F.array(*parts)).alias("p")).select("user_id", "p.*").filter(F.col("v").isNotNull())

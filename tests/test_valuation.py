@@ -132,7 +132,14 @@ def test_comparison_factor_ranking_scores(spark):
                                  "dist_major_mall double, dist_high_demand_primary_school double")
     towns = spark.createDataFrame([("A", 10.0, 5.0, 1.0, 1.0), ("B", 30.0, 5.0, 3.0, 0.0), ("C", 20.0, 5.0, 2.0, 0.0)],
                                   "town string, town_avg_price double, town_volume double, town_dist_cbd double, is_mature_estate double")
-    got = {(r["group"], r["rank"]): (r["factor"], round(r["score"], 9)) for r in valuation.comparison_factor_ranking(comp, dist, towns).collect()}
+    got = {(r["group"], r["rank"]): (r["factor"], round(r["score"], 9)) for r in valuation.comparison_factor_ranking(comp, dist, towns, as_of_year=2025).collect()}
     # Three macro factors tie at 1.0; ties go by factor name.
     assert got[("macro", 1)] == ("is_mature_estate", 1.0) and got[("macro", 2)] == ("town_avg_price", 1.0)
-    assert got[("micro", 1)] == ("storey_midpoint", round(9 / 6.5, 9)) and got[("micro", 2)][0] == "lease_commence"
+    assert got[("micro", 1)] == ("storey_midpoint", round(9 / 6.5, 9))
+    # Leases from 1990 and 2000 have 64 and 74 years left in 2025.
+    assert got[("micro", 2)] == ("remaining_lease", round(10 / 69, 9))
+
+
+def test_comparison_factors_of_saved_valuations_include_the_lease(spark, sf001):
+    got = valuation.comparison_factor_ranking_job(spark, sf001)
+    assert got.filter("factor = 'remaining_lease'").count() > 0 and got.filter("rank > 2 or score <= 0").isEmpty()
