@@ -4,6 +4,9 @@ Numbers, units and names become typed placeholders. Windows of these template wo
 joined by hash between documents and benchmark items. A document holds an item if enough of
 the item's windows occur in it and the placeholders were filled consistently: what stood in
 one slot of the question always became the same value.
+
+A capitalised word that opens a sentence may be a name or not, so windows around it are cut
+both ways: with a placeholder, and with the word itself.
 """
 
 from __future__ import annotations
@@ -36,11 +39,11 @@ _UNIT_HASHES = np.array([word_hashes(np.frombuffer(u.encode(), np.uint8))[0] for
 _NUMBER, _UNIT, _NAME = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
-def template(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per word its template hash, and the hash of what a placeholder stands for (0 for plain words)."""
+def template(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per word its template hash, the hash of what a placeholder stands for (0 for plain words), and whether it is a name that opens a sentence."""
     starts, ends = word_spans(raw)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool)
     opens = np.concatenate([[True], _STOP[raw[ends[:-1] - 1]] | (raw[starts[1:] - 1] == 10)])  # a sentence may start here
     left, right = starts.copy(), ends.copy()
     while (cut := (left < right - 1) & _EDGE[raw[left]]).any():
@@ -51,14 +54,16 @@ def template(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     digits = np.concatenate([[0], np.cumsum(_DIGIT[raw])])
     number = digits[right] > digits[left]
     unit = np.concatenate([[False], number[:-1]]) & np.isin(value, _UNIT_HASHES)
-    name = _CAPITAL[raw[left]] & ~opens & ~number & ~unit
+    name = _CAPITAL[raw[left]] & ~number & ~unit
     kind = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], np.uint64(0))
-    return np.where(kind > 0, kind, value), np.where(kind > 0, value, np.uint64(0))
+    return np.where(kind > 0, kind, value), np.where(kind > 0, value, np.uint64(0)), name & opens
 
 
 def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """``id``, ``at`` (first word), ``window`` (hash) and ``slots`` (what its placeholders hold) for each window.
+    """``id``, ``at`` (first word), ``window`` (hash), ``slots`` (what its placeholders hold) and ``named`` for each window.
 
+    A place has a second window if a capitalised word in it opens a sentence: there it is a
+    plain word. ``named`` is the hash with placeholders for such words, the same for both.
     ``texts`` has ``id`` and ``text``. With ``wanted``, a bitmap of window hashes, other windows
     are left out. Texts under WINDOW words have none.
     """
@@ -67,20 +72,21 @@ def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> Data
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, raw in zip(batch.column("id"), text_bytes(batch.column("text"))):
-                words, values = template(raw)
+                words, values, openers = template(raw)
                 if len(words) < WINDOW:
                     continue
-                windows = run_hashes(words, WINDOW)
-                at = np.arange(len(windows))
-                if bits.value is not None:
-                    place = windows & np.uint64(BITS - 1)
-                    at = np.flatnonzero(bits.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
-                if len(at):
-                    slots = values[at[:, None] + np.arange(WINDOW)].view(np.int64)
-                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * WINDOW, pa.int32()), pa.array(slots.ravel()))
-                    yield pa.record_batch([pa.array([key.as_py()] * len(at), pa.int64()), pa.array(at), pa.array(windows[at].view(np.int64)), lists], ["id", "at", "window", "slots"])
+                named = run_hashes(words, WINDOW)
+                plain = run_hashes(np.where(openers, values, words), WINDOW)
+                for windows, held, at in ((named, values, np.arange(len(named))), (plain, np.where(openers, np.uint64(0), values), np.flatnonzero(plain != named))):
+                    if bits.value is not None:
+                        place = windows[at] & np.uint64(BITS - 1)
+                        at = at[(bits.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
+                    if len(at):
+                        slots = held[at[:, None] + np.arange(WINDOW)].view(np.int64)
+                        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * WINDOW, pa.int32()), pa.array(slots.ravel()))
+                        yield pa.record_batch([pa.array([key.as_py()] * len(at), pa.int64()), pa.array(at), pa.array(windows[at].view(np.int64)), lists, pa.array(named[at].view(np.int64))], ["id", "at", "window", "slots", "named"])
 
-    return texts.mapInArrow(cut, "id long, at long, window long, slots array<long>")
+    return texts.mapInArrow(cut, "id long, at long, window long, slots array<long>, named long")
 
 
 def _bitmap(windows: DataFrame) -> np.ndarray:
@@ -102,15 +108,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> D
     """
     docs = texts_only(docs).where("doc_id is not null").withColumnRenamed("doc_id", "id")
     items = template_windows(texts_only(benchmark, "item_id").where("doc_id is not null").withColumnRenamed("doc_id", "id"))
-    items = items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "window", F.col("slots").alias("asked"))
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
-    hits = template_windows(docs, _bitmap(items)).join(items, "window").withColumn("shift", F.col("at") - F.col("item_at"))
+    items = items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "window", F.col("slots").alias("asked"), "named")
+    sizes = items.groupBy("item_id").agg(F.countDistinct("named").alias("n_windows"))
+    hits = template_windows(docs, _bitmap(items)).drop("named").join(items, "window").withColumn("shift", F.col("at") - F.col("item_at"))
     hits = stored(hits, "template-hits")  # read twice below; the texts are cut into windows once
     place = ["id", "item_id", "shift"]
     filled = hits.select(*place, F.explode(F.arrays_zip("asked", "slots")).alias("x")).where("x.asked <> 0")
     filled = filled.groupBy(*place, "x.asked").agg(F.min("x.slots").alias("low"), F.max("x.slots").alias("high"))
     mixed = filled.groupBy(*place).agg(F.avg((F.col("low") != F.col("high")).cast("int")).alias("mixed")).where(F.col("mixed") > 1 - least).select(*place)
-    found = hits.join(mixed, place, "left_anti").groupBy("id", "item_id").agg(F.countDistinct("window").alias("n"))
+    found = hits.join(mixed, place, "left_anti").groupBy("id", "item_id").agg(F.countDistinct("named").alias("n"))
     found = found.join(sizes, "item_id").withColumn("covered", F.col("n") / F.col("n_windows"))
     return found.where(F.col("covered") >= least).select(F.col("id").alias("doc_id"), "item_id", "covered")
 

@@ -27,6 +27,26 @@ def test_benchmark_items_are_found_also_with_other_numbers_and_names(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 9), (2, 9)}
 
 
+def test_benchmark_items_are_found_when_names_that_open_sentences_changed(spark):
+    # questions made up for the test
+    ages = "{} is {} years old. {} is {} years older than {}. {} is twice as old as {}. How old is {}?"
+    fruit = "{a} has {n} apples. {b} has {m} more apples than {a}. How many apples does {b} have?"
+    items = [(1, ages.format("Alice", 7, "Bob", 3, "Alice", "Carol", "Bob", "Carol")), (2, fruit.format(a="Tom", b="Mia", n=5, m=3))]
+    docs = [
+        (1, ages.format("Erik", 9, "Jane", 4, "Erik", "Paul", "Jane", "Paul")),
+        (2, fruit.format(a="Lena", b="Omar", n=8, m=2)),
+        (3, "Rome has 5 bridges. Some of them are older than the town. How many people cross them every day?"),
+    ]
+    found = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.covered for r in found.collect()} == {(1, 1): 1.0, (2, 2): 1.0}
+
+
+def test_benchmark_items_are_found_in_lower_case(spark):
+    item = "The train is late. We wait at the gate. They sell hot tea. It costs less than a ticket. Was it worth the money?"  # made up
+    found = decontaminate.contaminated(spark.createDataFrame([(1, item.lower())], "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [r.covered for r in found.collect()] == [1.0]
+
+
 def test_toxicity_learns_words_and_scores_every_row(spark):
     pick = random.Random(4)
     plain = [f"{a}{b}" for a in ("mo", "la", "ti", "su", "re") for b in ("ran", "dol", "pim", "kes", "vun")]
