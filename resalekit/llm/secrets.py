@@ -28,7 +28,9 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: Strings worth a token test: unbroken, with room for a key.
 _STRING = re.compile(r"(?<![\w+/=-])[A-Za-z0-9+/_=-]{16,}(?![\w+/=-])", re.ASCII)
 #: Published digests (MD5, SHA-1, SHA-2) and identifiers that only look random.
-_KNOWN = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+|[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{4}){2,7}[A-Z0-9]{0,3})")
+_KNOWN = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+|(?-i:[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{4}){2,7}[A-Z0-9]{0,3}))")
+#: Where a string that is no key as a whole is cut, so that words around a key do not hide it.
+_PARTS = (re.compile(r"[^/=]{16,}"), re.compile(r"[^/=-]{16,}"))
 CHARACTERS_PER_TOKEN = 2.2
 
 
@@ -50,16 +52,24 @@ def secret_spans(text: str, vocabulary: tiktoken.Encoding) -> list[tuple[int, in
     """Spans as (start, kind as a place in KINDS, end), in code points, sorted.
 
     ``assign`` is a named value of 6 characters or more, ``access`` an access key id and
-    ``hex`` a run of 24 or more hexadecimal digits; ``random`` are strings that fail the token
-    test and touch none of these.
+    ``hex`` a run of 24 or more hexadecimal digits; ``random`` are strings, or parts of them
+    between ``/``, ``=`` and ``-``, that fail the token test and touch none of these.
     """
     spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     known = sorted(spans)
+
+    def search(start: int, end: int, cuts: tuple[re.Pattern, ...]) -> None:
+        string = text[start:end] if cuts is _PARTS else text[start:end].replace("-", "")  # dates in a path are full of hyphens
+        if not any(a < end and start < b for a, _, b in known) and looks_random(string, vocabulary):
+            spans.append((start, 3, end))
+        elif cuts:
+            for part in cuts[0].finditer(text, start, end):
+                search(*part.span(), cuts[1:])
+
     for m in _STRING.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in known) and looks_random(m[0], vocabulary):
-            spans.append((m.start(), 3, m.end()))
+        search(*m.span(), _PARTS)
     return sorted(spans)
 
 
