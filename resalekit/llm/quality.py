@@ -20,8 +20,6 @@ from resalekit.llm.words import run_hashes, word_hashes, word_spans
 BUCKETS = 1 << 16
 #: Texts that score below this read unlike trusted text.
 LEAST_SCORE = -0.25
-#: At most so many trusted documents are used, the first by a hash of their ids.
-TRUSTED = 20_000
 #: Counts added to both sides, so that rare n-grams say little.
 PRIOR = 5.0
 _SYMBOL = np.zeros(256, bool)
@@ -40,9 +38,8 @@ def trusted_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
 
     ``trusted`` has a column ``doc_id``. Every document is counted; the result has a fixed size.
     """
-    chosen = trusted.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED).withColumn("chosen", F.lit(True))
-    flagged = docs.join(F.broadcast(chosen), "doc_id", "left").select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))
+    chosen = trusted.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("chosen", F.lit(True))
+    flagged = docs.join(chosen, "doc_id", "left").select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
