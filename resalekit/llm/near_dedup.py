@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +67,11 @@ def sketches(docs: DataFrame, run_words: int) -> DataFrame:
 
 
 def forest_neighbours(sets: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of sets that are neighbours in one of the sorted orders and agree in AGREE positions."""
+    """Pairs ``a``, ``b`` of sets that are neighbours in one of the sorted orders and agree in AGREE positions.
+
+    The orders are cut into ranges. The ends of all ranges, a few rows each, are compared once
+    more in a row, so neighbours also meet across ranges, however short these are.
+    """
     step = SKETCH // ORDERS
     turns = [F.struct(F.lit(t).alias("turn"), F.expr(f"concat(substring(sketch, {t * step + 1}, {SKETCH}), substring(sketch, 1, {t * step}))").alias("key")) for t in range(ORDERS)]
     orders = sets.select("node", F.explode(F.array(*turns)).alias("x")).select("x.turn", "x.key", "node")
@@ -74,17 +79,30 @@ def forest_neighbours(sets: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, nodes = np.zeros((0, SKETCH), np.uint8), np.zeros(0, np.int64)
+        end_keys, end_nodes = keys, nodes
         for batch in batches:
             new = np.concatenate([np.zeros(0, np.uint8), *text_bytes(batch.column("key"))]).reshape(-1, SKETCH)
-            keys, nodes = np.concatenate([keys[-NEIGHBOURS:], new]), np.concatenate([nodes[-NEIGHBOURS:], batch.column("node").to_numpy()])
+            new_nodes = batch.column("node").to_numpy()
+            keys, nodes = np.concatenate([keys[-NEIGHBOURS:], new]), np.concatenate([nodes[-NEIGHBOURS:], new_nodes])
+            end_keys, end_nodes = np.concatenate([end_keys, new]), np.concatenate([end_nodes, new_nodes])
+            if len(end_nodes) > 2 * NEIGHBOURS:
+                ends = np.r_[:NEIGHBOURS, -NEIGHBOURS:0]
+                end_keys, end_nodes = end_keys[ends], end_nodes[ends]
             found = []
             for gap in range(1, NEIGHBOURS + 1):
                 near = np.flatnonzero((keys[gap:] == keys[:-gap]).sum(1) >= AGREE)
                 found.append(np.stack([nodes[near], nodes[near + gap]], 1))
             pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
-            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    return orders.mapInArrow(compare, "a long, b long").distinct()
+            none = pa.nulls(len(pairs))
+            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), none.cast(pa.int64()), none.cast(pa.binary())], ["a", "b", "place", "key"])
+        n = len(end_nodes)
+        place = TaskContext.get().partitionId() * 2 * NEIGHBOURS + np.arange(n)
+        yield pa.record_batch([pa.array(end_nodes), pa.nulls(n, pa.int64()), pa.array(place), pa.array([k.tobytes() for k in end_keys], pa.binary())], ["a", "b", "place", "key"])
+
+    schema = "a long, b long, place long, key binary"
+    found = stored(orders.mapInArrow(compare, schema), "range-neighbours")
+    ends = found.where("place is not null").select("place", "key", F.col("a").alias("node")).repartition(1).sortWithinPartitions("place")
+    return found.union(ends.mapInArrow(compare, schema)).where("place is null").select("a", "b").distinct()
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
