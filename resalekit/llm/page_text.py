@@ -2,8 +2,8 @@
 
 Pages of one host are put in order of their URL path. A page and the pages next to it are
 usually made from one template, so text lines that both have, in the same order (a longest
-common subsequence), belong to the template. What a page marks as its article is kept
-whole, since articles may quote each other; the comparison decides about everything else.
+common subsequence), belong to the template. Articles may quote each other, so an article
+element that has lines of its own also keeps those it shares.
 """
 
 from __future__ import annotations
@@ -41,18 +41,19 @@ CHROME_WORDS = set(
 
 
 class Line(NamedTuple):
-    """A block of text: whether an article element holds it, and whether its markup rules it out."""
+    """A block of text: the number of the article element around it (0 or less: none), and whether its markup rules it out."""
 
     text: str
-    article: bool
+    article: int
     chrome: bool
 
 
 def page_lines(source: str) -> list[Line]:
     """The non-empty text blocks of a page in order, with white space folded and references decoded."""
     lines: list[Line] = []
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]
+    open_tags: list[tuple[str, int, bool]] = [("", 0, False)]
     held: list[str] = []
+    articles = 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -91,7 +92,12 @@ def page_lines(source: str) -> list[Line]:
         now_chrome = chrome or name in CHROME or bool(marked) and name not in ARTICLE | {"body", "html"} or name == "header" and not article
         if now_chrome != chrome:
             flush()
-        open_tags.append((name, article or name in ARTICLE, now_chrome))
+        if name == "article":
+            articles += 1
+            article = articles
+        elif name == "main":
+            article = article or -1
+        open_tags.append((name, article, now_chrome))
     flush()
     return lines
 
@@ -120,11 +126,9 @@ def common_lines(a: list[int], b: list[int]) -> list[int]:
 
 
 def main_text(lines: list[Line], shared: set[int]) -> str:
-    """The article of a page, given the places of the lines that it shares with its neighbours."""
-    text = [(line, i in shared) for i, line in enumerate(lines) if not line.chrome]
-    if any(line.article for line, _ in text):
-        return "\n".join(line.text for line, _ in text if line.article)
-    return "\n".join(line.text for line, is_shared in text if not is_shared)
+    """The main text of a page from the lines that markup does not rule out, given the places of those that neighbours share."""
+    own = {line.article for i, line in enumerate(lines) if i not in shared and line.article > 0}
+    return "\n".join(line.text for i, line in enumerate(lines) if i not in shared or line.article in own)
 
 
 def url_neighbours(pages: DataFrame) -> DataFrame:
@@ -150,8 +154,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every whole page: ``page_id``, ``url``, ``text`` and ``n_chars``, one row per input row.
 
     Null and empty pages, and pages without an article, give an empty text. Pages without a
-    URL are compared with each other. Where a neighbour shares more than half of a page's text,
-    the two are copies rather than pages of one template, and it is not used.
+    URL are compared with each other. Only lines that markup does not rule out are compared.
+    A neighbour that shares more than half of this text is nearly a copy
+    rather than a page of the same template, and it is not used.
     """
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), F.xxhash64("url", "html").alias("key"))
 
@@ -159,7 +164,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for source in batch.column("html"):
-                texts = [line.text for line in page_lines(source.as_py() or "")]
+                texts = [line.text for line in page_lines(source.as_py() or "") if not line.chrome]
                 found.append([(xxh3_64_intdigest(t.encode("utf-8", "replace")) >> 1, len(t)) for t in texts])
             lines = pa.array([[{"hash": h, "size": n} for h, n in x] for x in found], pa.list_(pa.struct([("hash", pa.int64()), ("size", pa.int64())])))
             yield pa.record_batch([batch.column("host"), batch.column("path"), batch.column("key"), lines], ["host", "path", "key", "lines"])
@@ -179,7 +184,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sources, shared = batch.column("html").to_pylist(), batch.column("shared").to_pylist()
-            texts = [main_text(page_lines(source or ""), set(places or ())) for source, places in zip(sources, shared)]
+            texts = [main_text([line for line in page_lines(source or "") if not line.chrome], set(places or ())) for source, places in zip(sources, shared)]
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     address = F.regexp_replace(F.coalesce("url", F.lit("")), "^[A-Za-z]+://", "")

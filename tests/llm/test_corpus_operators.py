@@ -78,6 +78,21 @@ def test_page_text_leaves_out_the_template(spark, article):
     assert found == {**{i: f"T{i} & more\nText of page {i}\nand its own end {i}" for i in range(6)}, 10: "", 11: ""}
 
 
+def page_texts(spark, pages):
+    rows = [(i, f"http://a.org/x/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_page_text_outside_an_article_element_stays(spark):
+    page = "<main><div>Welcome to us</div><div><p>The long story of town {i}<p>and how it went on in {i}</div><article>Read this next</article></main>"
+    assert page_texts(spark, [page.format(i=i) for i in range(4)]) == [f"The long story of town {i}\nand how it went on in {i}" for i in range(4)]
+
+
+def test_an_article_keeps_a_passage_that_others_repeat(spark):
+    page = "<div>Welcome</div><article><p>The long story of town {i}<p>A known saying</article>"
+    assert page_texts(spark, [page.format(i=i) for i in range(4)]) == [f"The long story of town {i}\nA known saying" for i in range(4)]
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     pick = random.Random(3)
     for _ in range(500):
