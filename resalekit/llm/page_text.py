@@ -155,7 +155,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Null and empty pages, and pages without an article, give an empty text. Pages without a
     URL are compared with each other. Only lines that markup does not rule out are compared.
-    A neighbour that shares more than half of this text is nearly a copy
+    Pages of a host that agree in all of them are copies and count as one page, so each meets
+    the next differing one. A neighbour that shares more than half of this text is nearly a copy
     rather than a page of the same template, and it is not used.
     """
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), F.xxhash64("url", "html").alias("key"))
@@ -190,8 +191,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     address = F.regexp_replace(F.coalesce("url", F.lit("")), "^[A-Za-z]+://", "")
     keyed = pages.select(F.lower(F.substring_index(address, "/", 1)).alias("host"), F.regexp_extract(address, "/([^?#]*)", 1).alias("path"), "key", "html")
     line = "array<struct<hash: long, size: long>>"
-    digests = keyed.mapInArrow(digest, f"host string, path string, key long, lines {line}").dropDuplicates(["key"])
-    shared = url_neighbours(digests).mapInArrow(compare, "key long, shared array<int>").where(F.size("shared") > 0)
+    digests = keyed.mapInArrow(digest, f"host string, path string, key long, lines {line}").where(F.size("lines") > 0)
+    digests = stored(digests.withColumn("content", F.xxhash64("host", "lines")), "page-lines")  # read twice below
+    first = digests.groupBy("content").agg(F.min_by(F.struct("host", "path", "lines"), F.struct("path", "key")).alias("page"))
+    shared = url_neighbours(first.select("page.*", F.col("content").alias("key"))).mapInArrow(compare, "key long, shared array<int>").where(F.size("shared") > 0)
+    shared = digests.select("key", "content").distinct().join(shared.withColumnRenamed("key", "content"), "content").select("key", "shared")
     page_id, url = pages.schema["page_id"].dataType.simpleString(), pages.schema["url"].dataType.simpleString()
     return pages.join(shared, "key", "left").select("page_id", "url", "html", "shared").mapInArrow(extract, f"page_id {page_id}, url {url}, text string, n_chars long")
 

@@ -93,6 +93,12 @@ def test_an_article_keeps_a_passage_that_others_repeat(spark):
     assert page_texts(spark, [page.format(i=i) for i in range(4)]) == [f"The long story of town {i}\nA known saying" for i in range(4)]
 
 
+def test_short_pages_under_a_large_menu_and_copies_lose_the_template(spark):
+    page = "<nav>" + "<p>Menu entry" * 20 + "</nav><div>Welcome</div><p>Story of town {i}</p>"
+    towns = [0, 1, 1, 1, 1, 2]
+    assert page_texts(spark, [page.format(i=i) for i in towns]) == [f"Story of town {i}" for i in towns]
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     pick = random.Random(3)
     for _ in range(500):
