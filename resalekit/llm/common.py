@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -59,3 +60,11 @@ def text_bytes(column: pa.Array) -> list[np.ndarray]:
 def texts_only(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Just the id and the text, under fixed names, whatever else the table holds."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+
+
+def in_blocks(rows: DataFrame, size: Column, most: int) -> Iterator[pa.Table]:
+    """All ``rows`` in blocks whose ``size`` adds up to about ``most``, one block at a time on the driver."""
+    blocks = (rows.agg(F.sum(size)).first()[0] or 0) // most + 1
+    block = F.pmod(F.xxhash64(*rows.columns), F.lit(blocks))
+    for i in range(blocks):
+        yield rows.where(block == i).toArrow()
