@@ -27,3 +27,7 @@ def validation_rule_report_job(spark: SparkSession, tables_dir: str) -> DataFram
     t = Tables(spark, tables_dir)
     deduped = clean.duplicate_sale_removal(clean.raw_sale_cleaning(t.resale_raw))
     return clean.validation_rule_report(deduped, t.towns)
+
+
+def raw_line_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.raw_line_outcomes(Tables(spark, tables_dir).resale_raw)

@@ -28,19 +28,6 @@ def _psf():
     return F.try_divide(F.col("resale_price"), F.when(F.col("floor_area_sqm") != 0, F.col("floor_area_sqm")))
 
 
-def busiest_town(sales: DataFrame) -> str | None:
-    """The town with the most sales (ties by name); the default for town-scoped queries."""
-    row = sales.groupBy("town").count().filter(F.col("town").isNotNull()).orderBy(F.desc("count"), "town").first()
-    return row["town"] if row else None
-
-
-def busiest_flat_type(sales: DataFrame, town: str | None) -> str | None:
-    """The most traded flat type of ``town`` (ties by name)."""
-    scoped = apply_scope(sales, town=town)
-    row = scoped.groupBy("flat_type").count().filter(F.col("flat_type").isNotNull()).orderBy(F.desc("count"), "flat_type").first()
-    return row["flat_type"] if row else None
-
-
 # ---------------------------------------------------------------- price_trend
 
 
@@ -111,10 +98,10 @@ def approx_price_trend_job(spark: SparkSession, tables_dir: str, town=None, flat
 # --------------------------------------------------------- street_price_trend
 
 
-def street_price_trend(sales: DataFrame, town: str, flat_type=None, street_name=None, block=None) -> DataFrame:
-    """Yearly price statistics per street within one town, all rounded to whole numbers."""
+def street_price_trend(sales: DataFrame, town=None, flat_type=None, street_name=None, block=None) -> DataFrame:
+    """Yearly price statistics per town and street, all rounded to whole numbers."""
     scoped = apply_scope(sales, town=town, flat_type=flat_type, street_name=street_name, block=block)
-    out = scoped.groupBy("street_name", "year").agg(
+    out = scoped.groupBy("town", "street_name", "year").agg(
         F.avg("resale_price").alias("avg_price"),
         interp_median("resale_price").alias("median_price"),
         F.min("resale_price").alias("min_price"),
@@ -124,26 +111,22 @@ def street_price_trend(sales: DataFrame, town: str, flat_type=None, street_name=
         interp_median(_psf()).alias("psf"),
     )
     return out.select(
+        "town",
         "street_name",
         "year",
         *[round_half_up(c).alias(c) for c in ("avg_price", "median_price", "min_price", "max_price")],
         "txn_count",
         round_half_up("avg_area").alias("avg_area"),
         round_half_up("psf").alias("psf"),
-    ).orderBy("street_name", "year")
+    ).orderBy("town", "street_name", "year")
 
 
 def street_price_trend_job(spark: SparkSession, tables_dir: str, town=None, flat_type=None, street_name=None, block=None) -> DataFrame:
-    sales = Tables(spark, tables_dir).resale_prices
-    town = town if given(town) else busiest_town(sales)
-    return street_price_trend(sales, town, flat_type, street_name, block)
+    return street_price_trend(Tables(spark, tables_dir).resale_prices, town, flat_type, street_name, block)
 
 
 STREET_PRICE_TREND_SQL = """
-WITH t AS (
-  SELECT town FROM resale_prices WHERE town IS NOT NULL GROUP BY town ORDER BY count(*) DESC, town LIMIT 1
-)
-SELECT street_name, year,
+SELECT town, street_name, year,
        round(avg(resale_price)) AS avg_price,
        round(quantile_cont(resale_price, 0.5)) AS median_price,
        round(min(resale_price)) AS min_price,
@@ -151,9 +134,9 @@ SELECT street_name, year,
        count(*) AS txn_count,
        round(avg(floor_area_sqm)) AS avg_area,
        round(quantile_cont(CASE WHEN floor_area_sqm <> 0 THEN resale_price / floor_area_sqm END, 0.5)) AS psf
-FROM resale_prices WHERE town = (SELECT town FROM t)
-GROUP BY street_name, year
-ORDER BY street_name, year
+FROM resale_prices
+GROUP BY town, street_name, year
+ORDER BY town, street_name, year
 """
 
 
@@ -324,94 +307,75 @@ GROUP BY month_num ORDER BY month_num
 # ----------------------------------------------- segment_trend, town_benchmarks
 
 
-def segment_trend(sales: DataFrame, town: str, flat_type: str) -> DataFrame:
-    """Yearly mean price and count of one town and flat type."""
-    scoped = sales.filter((F.col("town") == F.lit(town)) & (F.col("flat_type") == F.lit(flat_type)))
-    return scoped.groupBy("year").agg(
+def segment_trend(sales: DataFrame, town=None, flat_type=None) -> DataFrame:
+    """Yearly mean price and count per town and flat type."""
+    return apply_scope(sales, town=town, flat_type=flat_type).groupBy("town", "flat_type", "year").agg(
         round_half_up(F.avg("resale_price")).alias("avg_price"),
         F.count(F.lit(1)).alias("txn_count"),
-    ).orderBy("year")
+    ).orderBy("town", "flat_type", "year")
 
 
 def segment_trend_job(spark: SparkSession, tables_dir: str, town=None, flat_type=None) -> DataFrame:
-    sales = Tables(spark, tables_dir).resale_prices
-    town = town if given(town) else busiest_town(sales)
-    flat_type = flat_type if given(flat_type) else busiest_flat_type(sales, town)
-    return segment_trend(sales, town, flat_type)
+    return segment_trend(Tables(spark, tables_dir).resale_prices, town, flat_type)
 
 
 SEGMENT_TREND_SQL = """
-WITH t AS (
-  SELECT town FROM resale_prices WHERE town IS NOT NULL GROUP BY town ORDER BY count(*) DESC, town LIMIT 1
-), ft AS (
-  SELECT flat_type FROM resale_prices WHERE town = (SELECT town FROM t) AND flat_type IS NOT NULL
-  GROUP BY flat_type ORDER BY count(*) DESC, flat_type LIMIT 1
-)
-SELECT year, round(avg(resale_price)) AS avg_price, count(*) AS txn_count
-FROM resale_prices WHERE town = (SELECT town FROM t) AND flat_type = (SELECT flat_type FROM ft)
-GROUP BY year ORDER BY year
+SELECT town, flat_type, year, round(avg(resale_price)) AS avg_price, count(*) AS txn_count
+FROM resale_prices
+GROUP BY town, flat_type, year ORDER BY town, flat_type, year
 """
 
 
-def town_benchmarks(sales: DataFrame, town: str, recent_year: int = RECENT_YEAR) -> DataFrame:
-    """Recent per flat type benchmarks of one town."""
-    scoped = sales.filter((F.col("town") == F.lit(town)) & (F.col("year") >= F.lit(recent_year)))
-    return scoped.groupBy("flat_type").agg(
+def town_benchmarks(sales: DataFrame, town=None, recent_year: int = RECENT_YEAR) -> DataFrame:
+    """Recent benchmarks per town and flat type."""
+    return apply_scope(sales, town=town).filter(F.col("year") >= F.lit(recent_year)).groupBy("town", "flat_type").agg(
         round_half_up(F.avg("resale_price")).alias("avg_price"),
         F.count(F.lit(1)).alias("txn_count"),
         round_half_up(F.avg("floor_area_sqm")).alias("avg_area"),
-    ).orderBy("flat_type")
+    ).orderBy("town", "flat_type")
 
 
 def town_benchmarks_job(spark: SparkSession, tables_dir: str, town=None) -> DataFrame:
-    sales = Tables(spark, tables_dir).resale_prices
-    return town_benchmarks(sales, town if given(town) else busiest_town(sales))
+    return town_benchmarks(Tables(spark, tables_dir).resale_prices, town)
 
 
 TOWN_BENCHMARKS_SQL = """
-WITH t AS (
-  SELECT town FROM resale_prices WHERE town IS NOT NULL GROUP BY town ORDER BY count(*) DESC, town LIMIT 1
-)
-SELECT flat_type, round(avg(resale_price)) AS avg_price, count(*) AS txn_count, round(avg(floor_area_sqm)) AS avg_area
-FROM resale_prices WHERE town = (SELECT town FROM t) AND year >= 2023
-GROUP BY flat_type ORDER BY flat_type
+SELECT town, flat_type, round(avg(resale_price)) AS avg_price, count(*) AS txn_count, round(avg(floor_area_sqm)) AS avg_area
+FROM resale_prices WHERE year >= 2023
+GROUP BY town, flat_type ORDER BY town, flat_type
 """
 
 
 # ---------------------------------------------------------------- lease_decay
 
 
-def lease_decay(sales: DataFrame, town: str, flat_type=None, street_name=None, block=None) -> DataFrame:
-    """Price by ten-year remaining-lease bucket; the lease is rounded before bucketing (69.6 is in 70)."""
+def lease_decay(sales: DataFrame, town=None, flat_type=None, street_name=None, block=None) -> DataFrame:
+    """Price by town and ten-year remaining-lease bucket; the lease is rounded before bucketing (69.6 is in 70)."""
     scoped = apply_scope(sales, town=town, flat_type=flat_type, street_name=street_name, block=block)
     bucket = (F.floor(round_half_up("remaining_lease") / 10) * 10).cast("int")
     return (
         scoped.filter(F.col("remaining_lease").isNotNull())
-        .groupBy(bucket.alias("lease_bucket"))
+        .groupBy("town", bucket.alias("lease_bucket"))
         .agg(
             round_half_up(F.avg("resale_price")).alias("avg_price"),
             round_half_up(interp_median("resale_price")).alias("median_price"),
             F.count(F.lit(1)).alias("txn_count"),
         )
-        .orderBy(F.desc("lease_bucket"))
+        .orderBy("town", F.desc("lease_bucket"))
     )
 
 
 def lease_decay_job(spark: SparkSession, tables_dir: str, town=None, flat_type=None, street_name=None, block=None) -> DataFrame:
-    sales = Tables(spark, tables_dir).resale_prices
-    return lease_decay(sales, town if given(town) else busiest_town(sales), flat_type, street_name, block)
+    return lease_decay(Tables(spark, tables_dir).resale_prices, town, flat_type, street_name, block)
 
 
 LEASE_DECAY_SQL = """
-WITH t AS (
-  SELECT town FROM resale_prices WHERE town IS NOT NULL GROUP BY town ORDER BY count(*) DESC, town LIMIT 1
-)
-SELECT CAST(floor(round(remaining_lease) / 10) * 10 AS INTEGER) AS lease_bucket,
+SELECT town, CAST(floor(round(remaining_lease) / 10) * 10 AS INTEGER) AS lease_bucket,
        round(avg(resale_price)) AS avg_price,
        round(quantile_cont(resale_price, 0.5)) AS median_price,
        count(*) AS txn_count
-FROM resale_prices WHERE town = (SELECT town FROM t) AND remaining_lease IS NOT NULL
-GROUP BY 1 ORDER BY 1 DESC
+FROM resale_prices WHERE remaining_lease IS NOT NULL
+GROUP BY 1, 2 ORDER BY town, lease_bucket DESC
 """
 
 
@@ -498,25 +462,29 @@ FROM resale_prices
 OPTION_COLUMNS = ("town", "flat_model", "street_name", "block", "storey_range")
 
 
-def distinct_options(sales: DataFrame, column: str = "town", town=None, flat_type=None, street_name=None) -> DataFrame:
-    """Sorted distinct non-empty values of one picker column within an optional scope."""
-    if column not in OPTION_COLUMNS:
+def distinct_options(sales: DataFrame, column: str | None = None, town=None, flat_type=None, street_name=None) -> DataFrame:
+    """Sorted distinct non-empty values of one picker column, or of all five, within an optional scope.
+
+    All columns come from one scan: every row gives a (column, value) pair per column, and pairs are
+    made distinct in each task before they are shuffled.
+    """
+    if given(column) and column not in OPTION_COLUMNS:
         raise ValueError(f"column must be one of {OPTION_COLUMNS}, got {column!r}")
     scoped = apply_scope(sales, town=town, flat_type=flat_type, street_name=street_name)
-    return (
-        scoped.select(F.col(column).alias("value"))
-        .filter(F.col("value").isNotNull() & (F.col("value") != ""))
-        .distinct()
-        .orderBy("value")
-    )
+    pairs = [F.struct(F.lit(c).alias("option"), F.col(c).alias("value")) for c in ([column] if given(column) else OPTION_COLUMNS)]
+    found = scoped.select(F.explode(F.array(*pairs)).alias("pair")).select("pair.*")
+    return found.filter(F.col("value") != "").distinct().orderBy("option", "value")
 
 
-def distinct_options_job(spark: SparkSession, tables_dir: str, column: str = "town", town=None, flat_type=None, street_name=None) -> DataFrame:
+def distinct_options_job(spark: SparkSession, tables_dir: str, column: str | None = None, town=None, flat_type=None, street_name=None) -> DataFrame:
     return distinct_options(Tables(spark, tables_dir).resale_prices, column, town, flat_type, street_name)
 
 
 DISTINCT_OPTIONS_SQL = """
-SELECT DISTINCT town AS value FROM resale_prices WHERE town IS NOT NULL AND town <> '' ORDER BY value
+SELECT DISTINCT option, value FROM (
+  UNPIVOT (SELECT town, flat_model, street_name, block, storey_range FROM resale_prices)
+  ON town, flat_model, street_name, block, storey_range INTO NAME option VALUE value
+) WHERE value <> '' ORDER BY option, value
 """
 
 STOREY_RANGE_PATTERN = r"^\s*(\d+)\s+TO\s+(\d+)\s*$"

@@ -68,89 +68,78 @@ def _storey_mid(c: Column) -> Column:
     return F.coalesce((lo + hi) / 2, bare)
 
 
-def scope_aggregates(sales: DataFrame) -> DataFrame:
-    """Per scope level and key: area and lease-start sums, model counts and storey ranges.
+def place_means(sales: DataFrame) -> DataFrame:
+    """Mean area and lease start of every place in a segment, as wide or narrow as requests name it.
 
-    Level bits: 1 = street given, 2 = block given. Sales are aggregated once
-    to (town, flat type, street, block); the four scope levels roll up from
-    that table, whose size is bounded by the number of blocks.
+    Column ``_level``: 0 = the whole town and flat type, 1 = a street, 2 = a block number, 3 = both. Sales
+    are aggregated once to single blocks; the wider levels roll up from there.
     """
-    base = sales.groupBy("town", "flat_type", "street_name", "block").agg(
-        F.sum("floor_area_sqm").alias("a_sum"), F.count("floor_area_sqm").alias("a_n"),
-        F.sum("lease_commence_date").alias("l_sum"), F.count("lease_commence_date").alias("l_n"),
+    sums = ("area_sum", "area_n", "lease_sum", "lease_n")
+    blocks = sales.groupBy("town", "flat_type", "street_name", "block").agg(
+        F.sum("floor_area_sqm").alias("area_sum"), F.count("floor_area_sqm").alias("area_n"),
+        F.sum("lease_commence_date").alias("lease_sum"), F.count("lease_commence_date").alias("lease_n"),
+    )
+    segment = ["town", "flat_type"]
+    places = [[*segment, *narrower] for narrower in ([], ["street_name"], ["block"], ["street_name", "block"])]
+    rolled = blocks.groupingSets(places, *segment, "street_name", "block").agg(F.grouping_id().alias("_id"), *[F.sum(c).alias(c) for c in sums])
+    # grouping_id has a bit for each column that is rolled up: 2 for the street, 1 for the block
+    return rolled.select(
+        (F.when(F.col("_id") < 2, 1).otherwise(0) + F.when(F.col("_id") % 2 == 0, 2).otherwise(0)).alias("_level"),
+        "town", "flat_type", "street_name", "block",
+        F.when(F.col("area_n") > 0, round_half_up(F.col("area_sum") / F.col("area_n"), 1)).alias("_mean_area"),
+        F.when(F.col("lease_n") > 0, round_half_up(F.col("lease_sum") / F.col("lease_n")).cast("int")).alias("_mean_lease"),
     )
-    models = sales.groupBy("town", "flat_type", "street_name", "block", "flat_model").agg(F.count(F.lit(1)).alias("n"))
-    storeys = sales.select("town", "flat_type", "street_name", "block", "storey_range").distinct()
-    levels = []
-    for lvl in range(4):
-        keys = ["town", "flat_type"] + (["street_name"] if lvl & 1 else []) + (["block"] if lvl & 2 else [])
-        nulls = [F.lit(None).cast("string").alias(c) for c in ("street_name", "block") if c not in keys]
-        b = base.groupBy(*keys).agg(F.sum("a_sum").alias("a_sum"), F.sum("a_n").alias("a_n"), F.sum("l_sum").alias("l_sum"), F.sum("l_n").alias("l_n"))
-        m = models.groupBy(*keys, "flat_model").agg(F.sum("n").alias("n")).groupBy(*keys).agg(
-            F.collect_list(F.struct(F.col("n"), F.col("flat_model"))).alias("models")
-        )
-        s = storeys.filter(F.col("storey_range").isNotNull()).select(*keys, "storey_range").distinct().groupBy(*keys).agg(
-            F.array_sort(F.collect_list("storey_range")).alias("storeys")
-        )
-        lv = b.join(m, keys, "left").join(s, keys, "left")
-        levels.append(lv.select(F.lit(lvl).alias("_lvl"), "town", "flat_type", *[F.col(c) for c in keys[2:]], *nulls, "a_sum", "a_n", "l_sum", "l_n", "models", "storeys")
-                      .select("_lvl", "town", "flat_type", "street_name", "block", "a_sum", "a_n", "l_sum", "l_n", "models", "storeys"))
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
 
 
-def complete_requests(requests: DataFrame, sales: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    """Fill missing request fields from the request's scope and record each assumption.
+def _sorted_values(sales: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
+    return sales.filter(F.col(column) != "").groupBy(*keys).agg(F.array_sort(F.collect_set(column)).alias(name))
 
-    Area and lease start: scope mean, else 90 m2 and ``as_of_year - 35``.
-    Model: the given one matched case-blind to the scope's models, else the
-    most traded (ties by name), else 'Model A'. Storey: the scope's range
-    with the nearest midpoint (lower on ties), or the upper middle of the
-    sorted ranges when none is given, or '07 TO 09'.
+
+def complete_requests(requests: DataFrame, sales: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Fill missing request fields, bring the others to values that occur, and record each assumption.
+
+    Area and lease start: the mean of the place (the town and flat type, narrowed to street and block where
+    given), else 90 m2 and ``as_of_year - 35``. Model: the segment's spelling of the given one, else its first
+    by name. Storey: the given range if the segment (else the town) has it, else the one with the nearest
+    midpoint, the lower on ties; the upper middle of the sorted ranges when none is given. Without any to
+    choose from, the given value stays, else 'Model A' and '07 TO 09'. ``assumptions`` names the fields that
+    were missing or replaced.
     """
-    lvl = F.when(F.col("street_name").isNotNull(), 1).otherwise(0) + F.when(F.col("block").isNotNull(), 2).otherwise(0)
-    req = requests.withColumn("_lvl", lvl)
-    agg = scope_aggregates(sales).withColumnRenamed("town", "_t").withColumnRenamed("flat_type", "_ft").withColumnRenamed(
-        "street_name", "_st").withColumnRenamed("block", "_bk")
-    j = req.join(
-        agg,
-        (req["_lvl"] == agg["_lvl"]) & (req["town"] == agg["_t"]) & (req["flat_type"] == agg["_ft"])
-        & req["street_name"].eqNullSafe(agg["_st"]) & req["block"].eqNullSafe(agg["_bk"]),
-        "left",
-    ).drop(agg["_lvl"])
-    mean_area = F.when(F.col("a_n") > 0, round_half_up(F.col("a_sum") / F.col("a_n"), 1))
-    mean_lease = F.when(F.col("l_n") > 0, round_half_up(F.col("l_sum") / F.col("l_n")).cast("int"))
-    models = F.coalesce(F.col("models"), F.array().cast("array<struct<n:bigint,flat_model:string>>"))
-    matched = F.filter(models, lambda m: F.lower(m["flat_model"]) == F.lower(F.col("flat_model")))
-    most = F.array_min(F.transform(models, lambda m: F.struct((-m["n"]).alias("k"), m["flat_model"].alias("v"))))
-    model = F.coalesce(F.try_element_at(F.array_sort(F.transform(matched, lambda m: m["flat_model"])), F.lit(1)),
-                       most["v"], F.lit(DEFAULT_MODEL))
-    storeys = F.coalesce(F.col("storeys"), F.array().cast("array<string>"))
-    given_mid = _storey_mid(F.col("storey_range"))
-    nearest = F.array_min(F.transform(storeys, lambda s: F.struct(F.abs(_storey_mid(s) - given_mid).alias("d"), _storey_mid(s).alias("m"), s.alias("s"))))
-    upper_middle = F.try_element_at(storeys, (F.floor(F.size(storeys) / 2) + 1).cast("int"))
-    storey = F.when(F.size(storeys) == 0, F.lit(DEFAULT_STOREY)).when(
-        F.col("storey_range").isNull() | given_mid.isNull(), upper_middle
-    ).otherwise(nearest["s"])
-    out = j.select(
-        "request_id", "town", "flat_type",
-        model.alias("_model"), storey.alias("_storey"),
-        F.coalesce(F.col("floor_area"), mean_area, F.lit(DEFAULT_AREA)).alias("_area"),
-        F.coalesce(F.col("lease_commence"), mean_lease, F.lit(as_of_year - LEASE_AGE_DEFAULT)).cast("int").alias("_lease"),
-        F.array_compact(F.array(
-            F.when(F.col("flat_model").isNull(), F.lit("flat_model")),
-            F.when(F.col("storey_range").isNull(), F.lit("storey_range")),
-            F.when(F.col("floor_area").isNull(), F.lit("floor_area")),
-            F.when(F.col("lease_commence").isNull(), F.lit("lease_commence")),
-        )).alias("assumptions"),
-        "street_name", "block",
+    level = F.when(F.col("street_name").isNotNull(), 1).otherwise(0) + F.when(F.col("block").isNotNull(), 2).otherwise(0)
+    segment = ["town", "flat_type"]
+    place = place_means(sales).withColumnsRenamed({c: f"_{c}" for c in (*segment, "street_name", "block")})
+    req = requests.withColumn("_wanted", level)
+    at_place = (
+        (req["_wanted"] == place["_level"]) & (req["town"] == place["_town"]) & (req["flat_type"] == place["_flat_type"])
+        & req["street_name"].eqNullSafe(place["_street_name"]) & req["block"].eqNullSafe(place["_block"])
     )
-    return out.select(
-        "request_id", "town", "flat_type", F.col("_model").alias("flat_model"), F.col("_storey").alias("storey_range"),
-        F.col("_area").alias("floor_area"), F.col("_lease").alias("lease_commence"), "assumptions", "street_name", "block",
+    joined = req.join(place, at_place, "left").drop("_town", "_flat_type", "_street_name", "_block")
+    joined = joined.join(_sorted_values(sales, segment, "flat_model", "_models"), segment, "left")
+    joined = joined.join(_sorted_values(sales, segment, "storey_range", "_ranges"), segment, "left")
+    joined = joined.join(_sorted_values(sales, ["town"], "storey_range", "_town_ranges"), "town", "left")
+
+    same_model = F.filter("_models", lambda m: F.lower(m) == F.lower("flat_model"))
+    model = F.coalesce(F.get(same_model, 0), F.get("_models", 0), "flat_model", F.lit(DEFAULT_MODEL))
+    ranges = F.coalesce("_ranges", "_town_ranges")
+    asked = _storey_mid(F.upper("storey_range"))
+    by_distance = F.transform(ranges, lambda r: F.struct(F.abs(_storey_mid(r) - asked).alias("away"), _storey_mid(r).alias("mid"), r.alias("range")))
+    nearest = F.array_min(F.filter(by_distance, lambda r: r["away"].isNotNull()))["range"]
+    middle = F.get(ranges, F.floor(F.size(ranges) / 2).cast("int"))
+    own = F.when(F.array_contains(ranges, F.col("storey_range")), F.col("storey_range"))
+    storey = F.coalesce(own, nearest, middle, "storey_range", F.lit(DEFAULT_STOREY))
+    filled = joined.select(
+        "request_id", "town", "flat_type", model.alias("flat_model"), storey.alias("storey_range"),
+        F.coalesce("floor_area", "_mean_area", F.lit(DEFAULT_AREA)).alias("floor_area"),
+        F.coalesce("lease_commence", "_mean_lease", F.lit(as_of_year - LEASE_AGE_DEFAULT)).cast("int").alias("lease_commence"),
+        "street_name", "block",
+        F.struct("flat_model", "storey_range", "floor_area", "lease_commence").alias("_given"),
     )
+    changed = [
+        F.when(F.col(f"_given.{c}").isNull() | (F.lower(F.col(f"_given.{c}").cast("string")) != F.lower(F.col(c).cast("string"))), F.lit(c))
+        for c in ("flat_model", "storey_range")
+    ] + [F.when(F.col(f"_given.{c}").isNull(), F.lit(c)) for c in ("floor_area", "lease_commence")]
+    return filled.select("request_id", "town", "flat_type", "flat_model", "storey_range", "floor_area", "lease_commence",
+                         F.array_compact(F.array(*changed)).alias("assumptions"), "street_name", "block")
 
 
 def request_completion_job(spark: SparkSession, tables_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -306,9 +295,12 @@ FROM resale_prices s
 
 
 def market_shock_labels(rolling: DataFrame, rates: DataFrame) -> DataFrame:
-    """Severity and direction of the recent price-per-area move, and whether the rate moved notably."""
-    j = rolling.select("txn_id", "psf_change_1m_vs_3m").join(rates.select("txn_id", "sora_3m_change_3m"), "txn_id")
-    x = F.col("psf_change_1m_vs_3m")
+    """Severity and direction of the recent price-per-area move, and whether the rate moved notably.
+
+    One row per sale in ``rates``; sales before the first rolling month count as unmoved.
+    """
+    j = rates.select("txn_id", "sora_3m_change_3m").join(rolling.select("txn_id", "psf_change_1m_vs_3m"), "txn_id", "left")
+    x = F.coalesce("psf_change_1m_vs_3m", F.lit(0.0))
     severity = F.when(F.abs(x) >= 0.05, "sharp").when(F.abs(x) >= 0.025, "noticeable").otherwise("stable")
     direction = F.when(x > 0.0025, "up").when(x < -0.0025, "down").otherwise("flat")
     return j.select("txn_id", severity.alias("severity"), direction.alias("direction"),

@@ -1,21 +1,15 @@
-"""Scanning raw sale extract CSV files with per-file header layouts.
+"""Scanning raw sale extract CSV files whose headers differ.
 
-Vintage files differ in header spelling, column order and whether they carry
-``remaining_lease``. Files are read as text in parallel; each line keeps its
-file name and its 1-based position after the header, which defines arrival
-order. Line positions are derived without a per-file sort: within one file
-split the reader's row order is the file order, so a line's position is its
-offset inside the split plus the row count of the file's earlier splits (a
-small per-split table).
+Vintage files differ in header spelling, column order and whether they carry ``remaining_lease``.
+All files are read in one plan without a header; each file's first record then names its fields.
+Values may hold line breaks, so one task reads a whole file, as a stream, and many files are
+read at once. A record's number is its distance from the file's first record.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 RAW_COLUMNS = (
     "month", "town", "flat_type", "block", "street_name", "storey_range", "floor_area_sqm",
@@ -27,67 +21,40 @@ HEADER_RENAMES = {
     "floor_area_(sqm)": "floor_area_sqm",
     "lease_commencement_date": "lease_commence_date",
 }
+#: A file with more columns is an error.
+MOST_COLUMNS = 64
 
 
-def normalise_header(name: str) -> str:
-    """Trim, lower-case and replace white space with underscores, then apply the renames."""
-    key = re.sub(r"\s+", "_", name.strip().lower())
-    return HEADER_RENAMES.get(key, key)
-
-
-def _split_csv_header(line: str) -> list[str]:
-    return [h.strip().strip('"') for h in line.split(",")]
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``file`` and ``pos`` (0-based position in the file) to a text read."""
-    tagged = lines.select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("_mono"),
-    )
-    splits = tagged.groupBy("file", "block_start").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    before = F.sum("_rows").over(Window.partitionBy("file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1))
-    splits = splits.withColumn("_offset", F.coalesce(before, F.lit(0)))
-    joined = tagged.join(splits, ["file", "block_start"])
-    return joined.select("value", "file", (F.col("_mono") - F.col("_first") + F.col("_offset")).alias("pos"))
+def header_name(text: Column) -> Column:
+    """Trimmed, lower-cased, spaces as underscores, known variants renamed."""
+    name = F.regexp_replace(F.lower(F.trim(text)), r"\s+", "_")
+    for variant, canonical in HEADER_RENAMES.items():
+        name = F.when(name == variant, canonical).otherwise(name)
+    return name
 
 
 def scan_raw_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Every data line of the CSV files in ``folder`` as strings in the canonical column set.
+    """Every data record of the CSV files in ``folder``, as text in the canonical columns.
 
-    Columns: ``source_file`` (file name), ``line_no`` (1-based after the
-    header) and the eleven raw columns; a layout without ``remaining_lease``
-    gives null there and unknown columns are dropped. Only the header lines
-    (one per file) are collected to choose each file's layout.
+    ``source_file`` is the file's name and ``line_no`` the record's position in it, from 1. Values stay
+    as written; empty ones are null, as is ``remaining_lease`` in files without it. Unknown columns
+    are left out. A folder without such files is an error.
     """
-    text = spark.read.text(f"{folder.rstrip('/')}/{pattern}")
-    numbered = number_lines(text)
-    headers = numbered.filter(F.col("pos") == 0).select("file", F.col("value").alias("header")).collect()
-    layouts: dict[str, list[str]] = {}
-    for row in headers:
-        layouts.setdefault(row["header"], []).append(row["file"])
-    body = numbered.filter(F.col("pos") > 0)
-    frames = []
-    for header, files in sorted(layouts.items()):
-        names = [normalise_header(h) for h in _split_csv_header(header)]
-        schema = ", ".join(f"`c{i}` STRING" for i in range(len(names)))
-        part = body.filter(F.col("file").isin(files)).select(
-            "file", "pos", F.from_csv(F.col("value"), schema).alias("r")
-        )
-        cols = {n: F.col(f"r.c{i}") for i, n in enumerate(names)}
-        frames.append(
-            part.select(
-                F.element_at(F.split(F.col("file"), "/"), -1).alias("source_file"),
-                F.col("pos").alias("line_no"),
-                *[(cols[c] if c in cols else F.lit(None).cast("string")).alias(c) for c in RAW_COLUMNS],
-            )
-        )
-    if not frames:
-        schema = "source_file STRING, line_no BIGINT, " + ", ".join(f"{c} STRING" for c in RAW_COLUMNS)
-        return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    fields = [f"c{i}" for i in range(MOST_COLUMNS + 1)]
+    reader = spark.read.schema(", ".join(f"{c} STRING" for c in fields)).options(header=False, multiLine=True, quote='"', escape='"')
+    records = reader.csv(f"{folder.rstrip('/')}/{pattern}").select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), F.array(*fields).alias("values")
+    )
+    first = records.groupBy("file").agg(F.min_by("values", "at").alias("header"), F.min("at").alias("first"))
+    too_wide = F.raise_error(F.concat(F.col("file"), F.lit(f" has more than {MOST_COLUMNS} columns")))
+    known = F.when(F.col("header")[MOST_COLUMNS].isNull(), F.transform("header", header_name)).otherwise(too_wide)
+    places = first.select("file", "first", *[F.array_position(known, F.lit(c)).cast("int").alias(c) for c in RAW_COLUMNS])
+
+    def value(column: str) -> Column:  # a column that the header lacks has position 0
+        return F.nullif(F.get("values", F.col(column) - 1), F.lit("")).alias(column)
+
+    rows = records.join(places, "file").where(F.col("at") > F.col("first"))
+    return rows.select(
+        F.url_decode(F.element_at(F.split("file", "/"), -1)).alias("source_file"),
+        (F.col("at") - F.col("first")).alias("line_no"), *[value(c) for c in RAW_COLUMNS],
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from resalekit.operators import clean
 from resalekit.plans import refresh
 from resalekit.sources import sinks
-from resalekit.sources.raw_csv import scan_raw_csv
+from resalekit.sources.raw_csv import RAW_COLUMNS, scan_raw_csv
 from tests.helpers import assert_matches_sql
 
 
@@ -39,9 +39,13 @@ def test_scan_raw_csv_header_layouts(spark, tmp_out):
     write(os.path.join(folder, "b_new.csv"),
           "resale_price, Month ,town,flat_type,block,street_name,storey_range,floor_area_sqm,flat_model,"
           "lease_commence_date,remaining_lease,extra\n"
-          "420000,2020-03,BEDOK,4 ROOM,12A,SAMPLE NTH RD,07 TO 09,92,Model A,1985,64 years 02 months,zzz\n")
+          "420000,2020-03,BEDOK,4 ROOM,12A,SAMPLE NTH RD,07 TO 09,92,Model A,1985,64 years 02 months,zzz\n"
+          '1,2020-04," a, b ",4 ROOM,"12\n""A""",,07 TO 09,92,"",1985,64 years,\n2,2020-05,T,,,,,,,,,\n')
     out = {(r["source_file"], r["line_no"]): r for r in scan_raw_csv(spark, folder).collect()}
-    assert set(out) == {("a_old.csv", 1), ("a_old.csv", 2), ("b_new.csv", 1)}
+    assert set(out) == {("a_old.csv", 1), ("a_old.csv", 2), ("b_new.csv", 1), ("b_new.csv", 2), ("b_new.csv", 3)}
+    odd = out[("b_new.csv", 2)]
+    assert (odd["town"], odd["block"], odd["street_name"], odd["flat_model"]) == (" a, b ", '12\n"A"', None, None)
+    assert out[("b_new.csv", 3)]["month"] == "2020-05"
     assert out[("a_old.csv", 2)]["floor_area_sqm"] == "68" and out[("a_old.csv", 2)]["remaining_lease"] is None
     assert out[("b_new.csv", 1)]["month"] == "2020-03" and out[("b_new.csv", 1)]["resale_price"] == "420000"
     assert out[("b_new.csv", 1)]["remaining_lease"] == "64 years 02 months"
@@ -54,25 +58,36 @@ def test_arrival_ids_increase_with_order(spark):
     assert ids == sorted(ids) and len(set(ids)) == 4 and ids[0] > 100
 
 
-def test_full_rebuild_stops_on_null_required_columns(spark, sf001, tmp_out):
-    with pytest.raises(clean.RequiredColumnsNull, match="month="):
-        refresh.resale_full_rebuild_job(spark, sf001, tmp_out)
-    assert sinks.current_version(spark, f"{tmp_out}/resale_prices") is None
+def test_full_rebuild_loads_or_quarantines_every_line(spark, sf0001, tmp_out):
+    raw = spark.read.parquet(f"{sf0001}/resale_raw.parquet")
+    paths = refresh.resale_full_rebuild(raw, spark.read.parquet(f"{sf0001}/towns.parquet"), tmp_out)
+    store, held = spark.read.parquet(paths["store"]), spark.read.parquet(paths["quarantine"])
+    outcomes = clean.raw_line_outcomes(raw).collect()
+    assert len(outcomes) == raw.count()
+    by = lambda kind: {(r.source_file, r.line_no): r for r in outcomes if r.outcome == kind}
+    loaded, incomplete = by("loaded"), by("incomplete")
+    assert {(r.source_file, r.line_no) for r in store.collect()} == set(loaded) and store.count() == len(loaded)
+    assert {(r.source_file, r.line_no): r.missing for r in held.collect()} == {k: r.reasons for k, r in incomplete.items()}
+    assert incomplete and all("month" in r.reasons or "floor_area_sqm" in r.reasons or r.reasons for r in incomplete.values())
+    assert store.select("txn_id").distinct().count() == len(loaded)
+    meta = {r["key"]: r["value"] for r in spark.read.parquet(paths["meta"]).collect()}
+    assert int(meta["row_count"]) == len(loaded)
+    kept = {(r.kept_source_file, r.kept_line_no) for r in by("duplicate").values()}
+    assert kept and not kept & ({*by("duplicate")} | {*by("no_price")})
 
 
-def test_full_rebuild_writes_store(spark, sf001, tmp_out):
-    raw = spark.read.parquet(f"{sf001}/resale_raw.parquet")
-    month, _, _ = clean.parse_month(F.col("month"))
-    from resalekit.functions import parse_number
-    good = raw.filter(month.isNotNull() & parse_number("floor_area_sqm").isNotNull())
-    towns = spark.read.parquet(f"{sf001}/towns.parquet")
-    paths = refresh.resale_full_rebuild(good, towns, tmp_out)
-    store = spark.read.parquet(paths["store"])
-    expected = refresh.rebuild_rows(good).count()
-    assert store.count() == expected
-    assert store.select("txn_id").distinct().count() == expected
-    meta = {r["key"]: r["value"] for r in spark.read.parquet(paths["meta"]).collect()}
-    assert int(meta["row_count"]) == expected
+def test_outcomes_of_small_rows(spark):
+    # Raw lines made up for the test; the second repeats the first with another model.
+    line = ("2020-01", "BEDOK", "4 ROOM", "1", "Sample Rd", "01 TO 03", "90", "Model A", "1990", "69 years", "400000")
+    change = lambda **new: tuple(new.get(c, v) for c, v in zip(RAW_COLUMNS, line))
+    lines = [line, change(flat_model="Improved"), change(resale_price="n/a"), change(lease_commence_date="1950", storey_range="09 TO 07"),
+             change(month="2020-13", block=None), change(storey_range="HIGH")]
+    raw = spark.createDataFrame([("a.csv", i, *values) for i, values in enumerate(lines, 1)], "source_file string, line_no long, " + ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    found = {r.line_no: tuple(r)[2:] for r in clean.raw_line_outcomes(raw).collect()}
+    assert found == {
+        1: ("loaded", [], None, None), 2: ("duplicate", [], "a.csv", 1), 3: ("no_price", [], None, None), 4: ("hard_rule", ["H4", "H7"], None, None),
+        5: ("incomplete", ["month", "year", "month_num", "block"], None, None), 6: ("loaded", [], None, None),
+    }
 
 
 def test_incremental_load_is_idempotent(spark, sf001, tmp_out):
@@ -116,7 +131,8 @@ def test_snapshot_round_trip(spark, sf001, tmp_out):
     out = refresh.sales_snapshot_export_job(spark, sf001, tmp_out)
     store = spark.read.parquet(f"{sf001}/resale_prices.parquet")
     assert out.count() == store.count()
-    assert set(out.columns) == set(store.columns)
+    assert out.columns == ["txn_id", "month", "resale_price"]
+    assert set(refresh.read_snapshot(spark, sinks.current_version(spark, tmp_out)).columns) == set(store.columns)
     got = {r["txn_id"]: r["resale_price"] for r in out.select("txn_id", "resale_price").collect()}
     exp = {str(r["txn_id"]): str(r["resale_price"]) for r in store.select("txn_id", "resale_price").collect()}
     assert got == exp
@@ -150,4 +166,4 @@ def test_geojson_point_rules(spark):
     doc0 = '{"features": [{"geometry": {"type": "Point", "coordinates": ["x", 1.0]}, "properties": {"NAME": "E"}}]}'
     df = spark.createDataFrame([(1, doc1), (0, doc0)], "doc_id int, doc string")
     got = {r["name"]: (r["lat"], r["lng"]) for r in scan_geojson_points(df).collect()}
-    assert got == {"A": (1.3, 103.8)}
+    assert got == {"A": (1.3, 103.8), "D": (1.2, 103.7)}

@@ -49,7 +49,8 @@ def test_completion_rules_on_small_rows(spark):
     out = {r["request_id"]: r for r in valuation.complete_requests(valuation.requests_from_saved(req), sales).collect()}
     assert out[1]["flat_model"] == "Improved" and out[1]["storey_range"] == "04 TO 06" and out[1]["floor_area"] == 100.0
     assert out[1]["lease_commence"] == 1992
-    assert out[2]["flat_model"] == "Model A" and out[2]["storey_range"] == "04 TO 06" and out[2]["floor_area"] == 95.0
+    assert out[1]["assumptions"] == ["storey_range", "floor_area", "lease_commence"]
+    assert out[2]["flat_model"] == "Improved" and out[2]["storey_range"] == "04 TO 06" and out[2]["floor_area"] == 95.0
     assert out[3]["flat_model"] == "Model A" and out[3]["storey_range"] == "07 TO 09" and out[3]["floor_area"] == 90.0
     assert out[3]["lease_commence"] == 1991 and out[3]["assumptions"] == ["flat_model", "storey_range", "floor_area", "lease_commence"]
 
