@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resalekit.llm.common import read_table, text_bytes, texts_only
+from resalekit.llm.common import read_table, stored, text_bytes, texts_only
 from resalekit.llm.words import run_hashes, word_hashes, word_spans
 
 BUCKETS = 1 << 16
@@ -33,34 +33,58 @@ def _buckets(raw: np.ndarray) -> np.ndarray:
     return (run * np.uint32(2654435761)) >> np.uint32(16)
 
 
-def trusted_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
-    """The log-likelihood ratio of each bucket between ``trusted`` documents and all of ``docs``.
-
-    ``trusted`` has a column ``doc_id``. Every document is counted; the result has a fixed size.
-    """
-    chosen = trusted.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("chosen", F.lit(True))
-    flagged = docs.join(chosen, "doc_id", "left").select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))
+def bucket_counts(docs: DataFrame) -> np.ndarray:
+    """How often each bucket occurs in all texts of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        every, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for raw, is_chosen in zip(text_bytes(batch.column("text")), batch.column("chosen").to_pylist()):
+            for raw in text_bytes(batch.column("text")):
                 for a in range(0, max(0, len(raw) - 3), _STRIDE):
                     found = _buckets(raw[a : a + _STRIDE + 3])
                     if len(found) > BUCKETS:
-                        found, times = np.arange(BUCKETS), np.bincount(found, minlength=BUCKETS)
+                        total += np.bincount(found, minlength=BUCKETS)
                     else:
-                        times = 1
-                    np.add.at(every, found, times)
-                    if is_chosen:
-                        np.add.at(good, found, times)
-        seen = np.flatnonzero(every)
-        yield pa.record_batch([pa.array(seen), pa.array(every[seen]), pa.array(good[seen])], ["bucket", "every", "good"])
-
-    counts = flagged.mapInArrow(count, "bucket long, every long, good long").groupBy("bucket").agg(F.sum("every").alias("every"), F.sum("good").alias("good"))
-    every, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for row in counts.collect():  # at most BUCKETS rows
-        every[row.bucket], good[row.bucket] = row.every, row.good
+                        np.add.at(total, found, 1)
+        seen = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["bucket", "times"])
+
+    out = np.zeros(BUCKETS)
+    for row in docs.select("text").mapInArrow(count, "bucket long, times long").groupBy("bucket").agg(F.sum("times").alias("times")).collect():  # at most BUCKETS rows
+        out[row.bucket] = row.times
+    return out
+
+
+def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with an id in ``ids``, and few others, found where they are read.
+
+    A bitmap of hashed ids is broadcast; it has a fixed size of at most 2^20 words.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(64 << 20))
+    word, bit = F.shiftright(slot, 6), F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))")
+    bitmap = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = docs.withColumns({"word": word, "bit": bit}).join(F.broadcast(bitmap), "word")
+    return marked.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(docs.columns)
+
+
+def trusted_counts(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
+    """The bucket counts of the rows of ``docs`` whose id is in ``trusted``.
+
+    Likely rows are counted in place, and those that only seemed to belong there are taken off again.
+    So no texts move between machines but those few.
+    """
+    ids = trusted.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    likely = likely_rows(docs, ids)
+    wrong = stored(likely.select("doc_id").join(ids, "doc_id", "left_anti").distinct(), "not-trusted")
+    return bucket_counts(likely) - bucket_counts(likely_rows(docs, wrong).join(wrong, "doc_id"))
+
+
+def trusted_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
+    """The log-likelihood ratio of each bucket between ``trusted`` documents and all of ``docs``.
+
+    ``trusted`` has a column ``doc_id``. Every document is counted; the result has a fixed size.
+    """
+    every, good = bucket_counts(docs), trusted_counts(docs, trusted)
     expected = every * (good.sum() / max(1.0, every.sum()))
     return np.log((good + PRIOR) / (expected + PRIOR))
 
