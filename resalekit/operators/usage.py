@@ -7,7 +7,10 @@ the top rows of each group per partition before shuffling.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -52,7 +55,6 @@ def activity_series(log: DataFrame, as_of=None) -> DataFrame:
     with the bucket containing ``as_of``. Rows after ``as_of`` are ignored.
     The bucket spine is a generated sequence joined to the grouped counts.
     """
-    log = dedup_log(log)
     as_of = as_of or latest_time(log)
     local = F.col("created_at") + F.expr(f"INTERVAL {LOCAL_OFFSET_HOURS} HOURS")
     as_of_local = _ts(as_of) + F.expr(f"INTERVAL {LOCAL_OFFSET_HOURS} HOURS")
@@ -62,7 +64,8 @@ def activity_series(log: DataFrame, as_of=None) -> DataFrame:
         first = last - F.expr(f"INTERVAL {n - 1} {unit.upper()}S") if unit != "week" else last - F.expr(f"INTERVAL {7 * (n - 1)} DAYS")
         step = F.expr(f"INTERVAL 1 {unit.upper()}") if unit != "week" else F.expr("INTERVAL 7 DAYS")
         spine = log.sparkSession.range(1).select(F.explode(F.sequence(first, last, step)).alias("bucket_start"))
-        rows = log.filter(F.col("created_at") <= _ts(as_of)).select(F.date_trunc(unit, local).alias("bucket_start"), "user_id")
+        recent = (F.col("created_at") <= _ts(as_of)) & (local >= first)
+        rows = dedup_log(log.filter(recent)).select(F.date_trunc(unit, local).alias("bucket_start"), "user_id")
         rows = rows.filter(F.col("bucket_start") >= first)
         counts = rows.groupBy("bucket_start").agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"))
         frames.append(
@@ -148,13 +151,12 @@ def is_premium(tier: Column) -> Column:
 
 def usage_quota(log: DataFrame, users: DataFrame, as_of=None) -> DataFrame:
     """Per user and metered feature: uses in its window, the limit, and whether another use is allowed."""
-    log = dedup_log(log)
     as_of = as_of or latest_time(log)
     t = _ts(as_of)
     week = (F.col("created_at") >= t - F.expr("INTERVAL 7 DAYS")) & (F.col("created_at") <= t)
     day = (F.col("created_at") >= F.date_trunc("day", t)) & (F.col("created_at") <= t)
     conds = [F.when((F.col("feature") == name) & (week if span == "week" else day), F.lit(name)) for name, span, _ in METERED_FEATURES]
-    used = log.select("user_id", F.coalesce(*conds).alias("feature")).filter(F.col("feature").isNotNull())
+    used = dedup_log(log.select("id", "user_id", F.coalesce(*conds).alias("feature")).filter(F.col("feature").isNotNull()))
     counts = used.groupBy("user_id", "feature").agg(F.count(F.lit(1)).alias("used"))
     feats = F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.lit(lim).alias("limit")) for n, _, lim in METERED_FEATURES]))
     grid = users.select(F.col("id").alias("user_id"), "subscription_tier", feats.alias("f")).select(
@@ -189,47 +191,68 @@ def usage_quota_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
 # ------------------------------------------------------------- debounce views
 
 
-def _debounce_sorted(batches, seconds: float):
-    """Keep-or-drop for rows sorted by (user, feature, burst, created_at, id); state carries across batches."""
-    gap = pd.Timedelta(seconds=seconds)
-    key, last = None, None
-    for pdf in batches:
-        keep = []
-        for u, f, b, t in zip(pdf["user_id"], pdf["feature"], pdf["_burst"], pdf["created_at"]):
-            k = (u, f, b)
-            if k != key:
-                key, last = k, None
-            ok = last is None or t - last >= gap
-            keep.append(ok)
-            if ok:
-                last = t
-        yield pdf[keep][["id", "user_id", "feature", "created_at"]]
+def with_previous(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """``rows`` with ``previous``: the value of ``column`` in the key's row before, by time and id.
+
+    Rows are sorted within a key and day only; each day passes its last value on to the next one. So a
+    key with a large part of the log is the work of many tasks.
+    """
+    day, order = F.to_date("created_at").alias("day"), ("created_at", "id")
+    last = rows.groupBy(*keys, day).agg(F.max_by(F.struct(column), F.struct(*order)).alias("last"))
+    passed_on = last.select(*keys, "day", F.lag("last").over(Window.partitionBy(*keys).orderBy("day")).alias("_before"))
+    inside = F.lag(F.struct(column)).over(Window.partitionBy(*keys, "day").orderBy(*order))
+    joined = rows.withColumn("day", day).join(passed_on, [*keys, "day"])
+    return joined.withColumn("previous", F.coalesce(inside, "_before")[column]).drop("_before", "day")
+
+
+def _kept_views(batches: Iterator[pa.RecordBatch], gap: int) -> Iterator[pa.RecordBatch]:
+    """The views that are kept, of whole bursts in order; column ``starts`` marks the first view of each.
+
+    On a clock on which bursts are ``gap`` apart, the next kept view after a kept one is the first that is
+    ``gap`` later. All bursts follow these pointers at the same time.
+    """
+    last = None  # the last kept view of the batch before
+    for batch in batches:
+        times = batch.column("created_at").cast(pa.int64()).to_numpy()
+        starts = batch.column("starts").to_numpy(zero_copy_only=False)
+        if not len(times):
+            continue
+        steps = np.where(starts, gap, np.diff(times, prepend=times[0] if last is None else last))
+        clock = np.cumsum(np.minimum(steps, gap))  # the last kept view is at 0
+        follower = np.searchsorted(clock, clock + gap)
+        kept = starts.copy()
+        first = int(np.searchsorted(clock, gap))
+        at = np.union1d(np.flatnonzero(starts), [first] if first < len(clock) else []).astype(np.int64)
+        while len(at):
+            kept[at] = True
+            at = follower[at]
+            at = at[at < len(clock)]
+            at = at[~kept[at]]
+        if kept.any():
+            last = times[np.flatnonzero(kept)[-1]]
+        yield batch.select(["id", "user_id", "feature", "created_at"]).filter(pa.array(kept))
 
 
 def debounce_views(log: DataFrame, seconds: float = 20.0) -> DataFrame:
     """Drop views less than ``seconds`` after the last kept view of the same feature by the same user.
 
-    A view at least ``seconds`` after the previous view is always kept, so
-    the log splits into bursts of closely spaced views that are independent
-    of each other. Bursts are numbered with a windowed running sum; rows of
-    multi-view bursts are hash-partitioned by burst, sorted within each
-    partition, and the order-dependent rule runs once per partition in pandas.
+    A view at least ``seconds`` after the one before it is always kept and starts a burst. Bursts do not
+    affect each other, so they are spread over all tasks, whoever they belong to.
     """
-    log = dedup_log(log).select("id", "user_id", "feature", "created_at")
-    w = Window.partitionBy("user_id", "feature").orderBy("created_at", "id")
-    prev = F.lag("created_at").over(w)
-    gap_us = F.unix_micros(F.col("created_at")) - F.unix_micros(prev)
-    starts = F.when(prev.isNull() | (gap_us >= F.lit(int(round(seconds * 1_000_000)))), 1).otherwise(0)
-    nxt = F.lead("created_at").over(w)
-    next_gap = F.unix_micros(nxt) - F.unix_micros(F.col("created_at"))
-    ends = nxt.isNull() | (next_gap >= F.lit(int(round(seconds * 1_000_000))))
-    marked = log.withColumn("_start", starts).withColumn("_alone", ends).withColumn(
-        "_burst", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    lone = marked.filter((F.col("_start") == 1) & F.col("_alone")).select("id", "user_id", "feature", "created_at")
-    multi = marked.filter(~((F.col("_start") == 1) & F.col("_alone"))).select("id", "user_id", "feature", "created_at", "_burst")
-    ordered = multi.repartition("user_id", "feature", "_burst").sortWithinPartitions("user_id", "feature", "_burst", "created_at", "id")
-    decided = ordered.mapInPandas(lambda it: _debounce_sorted(it, seconds), "id long, user_id long, feature string, created_at timestamp")
-    return lone.unionByName(decided)
+    keys, gap = ["user_id", "feature"], int(round(seconds * 1_000_000))
+    columns = ["id", *keys, "created_at"]
+    views = with_previous(dedup_log(log.select(*columns)), keys, "created_at")
+    pause = F.unix_micros("created_at") - F.unix_micros("previous")
+    views = views.withColumn("starts", F.coalesce(pause >= gap, F.lit(True))).drop("previous")
+    views = views.withColumns({"day": F.to_date("created_at"), "_start": F.when(F.col("starts"), F.col("created_at"))})
+    by_day = views.groupBy(*keys, "day").agg(F.max("_start").alias("_latest"))
+    earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = by_day.select(*keys, "day", F.max("_latest").over(earlier).alias("_earlier"))
+    so_far = Window.partitionBy(*keys, "day").orderBy("created_at", "id").rowsBetween(Window.unboundedPreceding, 0)
+    views = views.join(by_day, [*keys, "day"]).withColumn("burst", F.coalesce(F.max("_start").over(so_far), "_earlier"))
+    order = [*keys, "burst"]
+    ordered = views.repartition(*order).sortWithinPartitions(*order, "created_at", "id").select(*columns, "starts")
+    return ordered.mapInArrow(lambda batches: _kept_views(batches, gap), "id long, user_id long, feature string, created_at timestamp")
 
 
 def debounce_views_job(spark: SparkSession, tables_dir: str, seconds: float = 20.0) -> DataFrame:
@@ -245,13 +268,11 @@ def scope_changes(log: DataFrame) -> DataFrame:
     The first event is not a change, nor is the first move away from an
     initial all-towns scope (which is necessarily a move to a town).
     """
-    log = dedup_log(log)
     is_scope = (F.col("feature") == "analytics") | F.col("feature").startswith("analytics:")
     scope = F.when(F.col("feature") == "analytics", F.lit("ALL")).otherwise(F.expr("substring(feature, 11)"))
-    ev = log.filter(is_scope).select("user_id", "id", "created_at", scope.alias("scope"))
-    w = Window.partitionBy("user_id").orderBy("created_at", "id")
-    prev = F.lag("scope").over(w)
-    marked = ev.select("user_id", "scope", "created_at", "id", (prev.isNotNull() & (prev != F.col("scope"))).cast("int").alias("_chg"))
+    ev = dedup_log(log.filter(is_scope)).select("user_id", "id", "created_at", scope.alias("scope"))
+    changed = F.coalesce(F.col("previous") != F.col("scope"), F.lit(False))
+    marked = with_previous(ev, ["user_id"], "scope").withColumn("_chg", changed.cast("int"))
     per_user = marked.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("_chg").alias("_raw"),
@@ -390,7 +411,7 @@ def revenue_trend_job(spark: SparkSession, tables_dir: str, as_of=None, price: f
 
 def top_towns(log: DataFrame, saved: DataFrame, k: int = 5) -> DataFrame:
     """Towns ranked by logged valuation events, saved valuations standing in for towns without events."""
-    ev = dedup_log(log).filter(F.col("feature").startswith("predict:")).select(
+    ev = dedup_log(log.filter(F.col("feature").startswith("predict:"))).select(
         F.upper(F.trim(F.expr("substring(feature, 9)"))).alias("town")
     ).groupBy("town").agg(F.count(F.lit(1)).alias("_log"))
     sv = saved.select(F.upper(F.trim("town")).alias("town")).groupBy("town").agg(F.count(F.lit(1)).alias("_saved"))
@@ -436,7 +457,7 @@ def activity_feed(users: DataFrame, log: DataFrame, signups: int = 5, admin_even
         F.lit("signup").alias("kind"), F.col("created_at").alias("at"), "id",
         F.lit(None).cast("string").alias("action"), F.lit(None).cast("string").alias("target"), F.col("username").alias("actor"),
     )
-    admin = dedup_log(log).filter(F.col("feature").startswith("admin:"))
+    admin = dedup_log(log.filter(F.col("feature").startswith("admin:")))
     part = lambda i: F.when(F.regexp_extract("feature", ADMIN_PATTERN, i) != "", F.regexp_extract("feature", ADMIN_PATTERN, i))
     a = admin.orderBy(F.desc("created_at"), F.desc("id")).limit(admin_events).select(
         F.lit("admin").alias("kind"), F.col("created_at").alias("at"), "id",
@@ -596,11 +617,13 @@ def sample_reviews_job(spark: SparkSession, tables_dir: str, n: int = 5, min_rat
 def sample_rows(sales: DataFrame, n: int = 20_000, seed: int = 0) -> DataFrame:
     """``min(n, candidates)`` complete sales chosen by seeded hash of ``txn_id``; independent of partitioning.
 
-    The top-n selection keeps at most ``n`` rows per partition before the
-    final merge.
+    Each task keeps its first ``n`` rows before the final merge. Spark reserves memory for ``n`` rows
+    in every task, so the sort is left out when all candidates are wanted anyway.
     """
     cols = ["txn_id", "resale_price", "floor_area_sqm", "flat_type", "town"]
     cand = sales.select(*cols).dropna(subset=cols[1:])
+    if cand.count() <= n:
+        return cand
     return cand.orderBy(seeded_order(seed, "txn_id"), "txn_id").limit(n)
 
 

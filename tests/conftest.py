@@ -36,13 +36,13 @@ def sf0001(data_root) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="resalekit-test-")
     session = build_session(
-        "local[8]",
+        "local[4]",
         "resalekit-tests",
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "4g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

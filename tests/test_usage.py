@@ -40,21 +40,22 @@ def test_debounce_example(spark):
     assert kept == [1, 3, 5]
 
 
-def test_debounce_matches_sequential_rule(spark, sf001):
-    log = spark.read.parquet(f"{sf001}/feature_view_log.parquet")
-    got = {r["id"] for r in usage.debounce_views(log, 3600).collect()}
-    rows = log.dropDuplicates(["id"]).collect()
-    groups = {}
-    for r in rows:
-        groups.setdefault((r["user_id"], r["feature"]), []).append(r)
-    exp = set()
-    for g in groups.values():
-        last = None
-        for r in sorted(g, key=lambda r: (r["created_at"], r["id"])):
-            if last is None or (r["created_at"] - last).total_seconds() >= 3600:
-                exp.add(r["id"])
-                last = r["created_at"]
-    assert got == exp
+@pytest.mark.parametrize("seconds, rows_per_batch", [(3600, 10_000), (86_400, 7)])
+def test_debounce_matches_sequential_rule(spark, sf0001, seconds, rows_per_batch):
+    log = spark.read.parquet(f"{sf0001}/feature_view_log.parquet")
+    log = log.withColumn("user_id", F.when(F.col("user_id") % 3 == 0, 0).otherwise(F.col("user_id")))  # one user with a third of the log
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    try:
+        got = sorted(r["id"] for r in usage.debounce_views(log, seconds).collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    last, exp = {}, []
+    for r in sorted(log.dropDuplicates(["id"]).collect(), key=lambda r: (r["created_at"], r["id"])):
+        key = r["user_id"], r["feature"]
+        if key not in last or (r["created_at"] - last[key]).total_seconds() >= seconds:
+            exp.append(r["id"])
+            last[key] = r["created_at"]
+    assert got == sorted(exp)
 
 
 def test_scope_changes_initial_all_rule(spark):
