@@ -23,7 +23,7 @@ TEST_MONTHS = 3
 VALIDATION_MONTHS = 3
 CHUNK_BITS = 16
 
-# Flat type ordinals used as a numeric feature; unknown types get 0.
+# Flat type ordinals used as a numeric feature.
 FLAT_TYPE_ORDINALS = {
     "1 Room": 1,
     "2 Room": 2,
@@ -51,22 +51,28 @@ def month_index(y="year", m="month_num"):
 # ---------------------------------------------------------------- rates
 
 
-def rate_history_load(rate_lines: DataFrame, preamble: int = 6, rate_header: str = "3 month") -> DataFrame:
-    """Monthly mean 3-month rate and its change over the third previous observed month.
+def daily_rates(rate_lines: DataFrame, preamble: int = 6, rate_header: str = "3 month") -> DataFrame:
+    """``line_no``, ``day`` and ``rate`` of every line after the preamble whose date and rate parse.
 
-    Lines after the preamble are CSV with a header; the rate column is the
-    one whose header names ``rate_header``. Lines whose date ('dd Mon yyyy')
-    or rate does not parse are dropped. Only the header line is read on the
-    driver; the monthly table is small and ordered by a global window.
+    Lines are CSV with a header; date and rate are found by the names 'date' and ``rate_header`` in it.
+    Only the header line is read on the driver.
     """
     body = rate_lines.filter(F.col("line_no") > preamble)
     header_row = body.orderBy("line_no").select("line").first()
-    headers = [h.strip() for h in (header_row["line"] if header_row else "").split(",")]
-    idx = next((i for i, h in enumerate(headers) if rate_header.lower() in h.lower()), 2)
+    headers = [h.strip().lower() for h in (header_row["line"] if header_row else "").split(",")]
+    place = lambda name, default: next((i for i, h in enumerate(headers) if name.lower() in h), default)
     fields = F.split(F.col("line"), ",")
-    day = F.try_to_timestamp(F.trim(F.get(fields, 0)), F.lit("dd MMM yyyy"))
-    rate = parse_number(F.get(fields, idx))
-    daily = body.select(day.alias("day"), rate.alias("rate")).filter(F.col("day").isNotNull() & F.col("rate").isNotNull())
+    day = F.try_to_timestamp(F.trim(F.get(fields, place("date", 0))), F.lit("dd MMM yyyy"))
+    rate = parse_number(F.get(fields, place(rate_header, 2)))
+    return body.select("line_no", day.alias("day"), rate.alias("rate")).filter(F.col("day").isNotNull() & F.col("rate").isNotNull())
+
+
+def rate_history_load(rate_lines: DataFrame, preamble: int = 6, rate_header: str = "3 month") -> DataFrame:
+    """Monthly mean 3-month rate and its change over the third previous observed month.
+
+    The monthly table is small and ordered by a global window.
+    """
+    daily = daily_rates(rate_lines, preamble, rate_header)
     monthly = daily.groupBy(F.date_format("day", "yyyy-MM").alias("month")).agg(F.avg("rate").alias("sora_3m"))
     w = Window.orderBy("month")
     return monthly.select(
@@ -426,14 +432,18 @@ MODEL_FEATURES = (
 
 
 def base_features(sales: DataFrame, towns: DataFrame | None = None) -> DataFrame:
-    """Age (floored at 0), month sine and cosine, maturity flag, flat-type ordinal and ``log_price``."""
-    ordinals = F.create_map(*[F.lit(x) for kv in FLAT_TYPE_ORDINALS.items() for x in kv])
+    """Age (floored at 0), month sine and cosine, maturity flag, flat-type ordinal and ``log_price``.
+
+    An unknown flat type gets the median ordinal of ``sales``.
+    """
+    ordinal = F.try_element_at(F.create_map(*[F.lit(x) for kv in FLAT_TYPE_ORDINALS.items() for x in kv]), F.col("flat_type"))
+    middle = sales.agg(F.percentile(ordinal, F.lit(0.5))).scalar()
     out = sales.select(
         "*",
         F.greatest(F.col("year") - F.col("lease_commence_date"), F.lit(0)).alias("flat_age"),
         F.sin(F.lit(2 * math.pi) * F.col("month_num") / 12).alias("month_sin"),
         F.cos(F.lit(2 * math.pi) * F.col("month_num") / 12).alias("month_cos"),
-        F.coalesce(F.try_element_at(ordinals, F.col("flat_type")), F.lit(0)).alias("flat_type_ordinal"),
+        F.coalesce(ordinal, middle, F.lit(0)).alias("flat_type_ordinal"),
         log_price().alias("log_price"),
     )
     if towns is not None:

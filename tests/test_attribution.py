@@ -1,5 +1,8 @@
-"""Tree-path contributions add up to the model's log price; price amounts add up to price minus baseline."""
+"""Contributions are Shapley values and add up to the model's log price; price amounts add up to price minus baseline."""
 
+import itertools
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from resalekit.operators import attribution
@@ -25,6 +28,45 @@ def test_contributions_sum_to_prediction(spark, sf001, tmp_out):
     assert ranked and all(r["rank"] <= 3 and r["impact"] != 0 for r in ranked)
 
 
+def test_contributions_are_shapley_values():
+    random = np.random.default_rng(3)
+
+    def grow(depth):  # a random tree over four features, which may repeat on a path
+        tree = {key: [] for key in ("left", "right", "feat", "thr", "pred", "cover")}
+
+        def node(depth, cover):
+            at = len(tree["left"])
+            for key, value in (("left", -1), ("right", -1), ("feat", -1), ("thr", 0.0), ("pred", random.normal()), ("cover", cover)):
+                tree[key].append(value)
+            if depth and random.random() < 0.9:
+                share = random.uniform(0.1, 0.9)
+                tree["feat"][at], tree["thr"][at] = int(random.integers(4)), random.normal()
+                tree["left"][at] = node(depth - 1, cover * share)
+                tree["right"][at] = node(depth - 1, cover * (1 - share))
+            return at
+
+        node(depth, 100.0)
+        return {"w": 0.7, **{key: np.array(values) for key, values in tree.items()}}
+
+    def answer(tree, x, known, node=0):  # the mean over the sides of splits on unknown features
+        if tree["left"][node] < 0:
+            return tree["pred"][node]
+        sides = tree["left"][node], tree["right"][node]
+        if tree["feat"][node] in known:
+            return answer(tree, x, known, sides[int(x[tree["feat"][node]] > tree["thr"][node])])
+        return sum(tree["cover"][s] / tree["cover"][node] * answer(tree, x, known, s) for s in sides)
+
+    trees, rows = [grow(4) for _ in range(6)], random.normal(size=(5, 4))
+    found, base = attribution.shapley_contributions(rows, [attribution.leaf_tables(t) for t in trees])
+    for x, contributions in zip(rows, found):
+        value = lambda known: sum(t["w"] * answer(t, x, known) for t in trees)
+        expected = np.zeros(4)
+        for order in itertools.permutations(range(4)):
+            for i, feature in enumerate(order):
+                expected[feature] += (value(order[: i + 1]) - value(order[:i])) / 24
+        assert np.allclose(contributions, expected) and np.isclose(base, value(()))
+
+
 def test_run_history_flags(spark):
     import datetime as dt
 
