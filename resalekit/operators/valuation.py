@@ -586,7 +586,7 @@ def representative_requests(sales: DataFrame, towns: DataFrame) -> DataFrame:
 
 def town_estimates(sales: DataFrame, towns: DataFrame, scorer: Scorer, as_of_year: int = AS_OF_YEAR, recent_year: int = 2023) -> DataFrame:
     """Each town's representative flat valued by ``scorer``; without a score, the latest-year,
-    recent, then all-time mean price. ``market_low``/``market_high`` are the range over towns."""
+    recent, then all-time mean price. ``market_low`` and ``market_high`` are the least and greatest of these means."""
     completed = complete_requests(representative_requests(sales, towns), sales, as_of_year)
     scored = scorer(completed.withColumn("year", F.lit(as_of_year)).withColumn("month_num", F.lit(6)))
     latest = sales.groupBy("town").agg(F.max("year").alias("_ly"))
@@ -599,6 +599,6 @@ def town_estimates(sales: DataFrame, towns: DataFrame, scorer: Scorer, as_of_yea
     estimate = F.coalesce("price", "latest_mean", "recent_mean", "all_time_mean")
     basis = F.when(F.col("price").isNotNull(), "model").when(F.col("latest_mean").isNotNull(), "latest").when(
         F.col("recent_mean").isNotNull(), "recent").when(F.col("all_time_mean").isNotNull(), "all_time")
-    out = out.select("town", "flat_type", round_half_even(estimate).alias("estimate"), basis.alias("basis"))
-    w = Window.partitionBy()
-    return out.select("*", F.min("estimate").over(w).alias("market_low"), F.max("estimate").over(w).alias("market_high"))
+    means = ("latest_mean", "recent_mean", "all_time_mean")
+    return out.select("town", "flat_type", round_half_even(estimate).alias("estimate"), basis.alias("basis"),
+                      round_half_even(F.least(*means)).alias("market_low"), round_half_even(F.greatest(*means)).alias("market_high"))

@@ -1,11 +1,9 @@
 """Training, tuning and batch scoring of price models with MLlib.
 
-The feature table is built once, cached, and fed to ``GBTRegressor`` or
-``RandomForestRegressor`` through one ``VectorAssembler``. Trees are fitted
-distributed; tuning trials are independent seeded fits on the recent subset,
-and their results are kept in a table so a rerun resumes. Runs (model,
-feature order, metrics) are written under a run folder and registered in a
-registry table.
+The feature table is built and written once per run. Tuning trials are seeded fits on the recent
+subset; their results are kept, and used again while data and settings stay the same. A run's folder
+holds its model and all that serving needs. One registered run is active, and every job that values
+flats loads it instead of training its own.
 """
 
 from __future__ import annotations
@@ -13,22 +11,29 @@ from __future__ import annotations
 import json
 import math
 import random
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resalekit.operators import features as fe
-from resalekit.operators import geo, models, valuation
-from resalekit.session import checkpoint_dir, scratch_path
+from resalekit.operators import attribution, geo, models, valuation
+from resalekit.operators.valuation_checks import DEFAULT_RATE
+from resalekit.plans.registry import Registry
+from resalekit.session import checkpoint_dir, scratch_path, shared_path
 from resalekit.sources import sinks
 from resalekit.sources.tables import Tables
 
 MISSING = -1.0
 DEFAULT_GBT = {"maxDepth": 6, "maxIter": 60, "stepSize": 0.1, "subsamplingRate": 0.8, "maxBins": 64, "minInstancesPerNode": 5}
+#: Settings tried before a run is trained, and the trees of each try.
+TRIALS, TRIAL_TREES = 2, 15
+ROWS_PER_PART = 200_000
 # Seeded random-search space for the boosted trees.
 SEARCH_SPACE = {
     "maxDepth": [4, 5, 6, 7, 8],
@@ -76,94 +81,143 @@ def validation_rmse(model, data: DataFrame) -> float:
     return pred.agg(F.sqrt(F.avg(err * err))).first()[0]
 
 
+def fingerprint(data: DataFrame) -> str:
+    """A text that changes when the rows, features, weights or splits of a training table do, or the search itself."""
+    rows = data.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*data.columns).cast("decimal(38,0)"))).first()
+    return json.dumps([str(v) for v in rows] + [fe.MODEL_FEATURES, SEARCH_SPACE, TRIAL_TREES, DEFAULT_GBT, "rmse of prices"], sort_keys=True)
+
+
 def tune(data: DataFrame, subset: DataFrame, trials: int, seed: int, store: str | None = None) -> dict:
-    """Seeded random search minimising validation RMSE in price units; saved trials are reused."""
+    """Seeded random search minimising validation RMSE in price units.
+
+    Trials saved in ``store`` are used again only if they were made with the same settings on the same data.
+    """
     spark = data.sparkSession
-    done = {}
-    if store:
-        prev = sinks.read_current(spark, store)
-        if prev is not None:
-            done = {r["trial"]: (json.loads(r["params"]), r["rmse"]) for r in prev.collect()}
-    rng = random.Random(seed)
-    space = [{k: rng.choice(v) for k, v in SEARCH_SPACE.items()} for _ in range(trials)]
     train_part = data.join(subset.select("txn_id"), "txn_id", "left_semi")
-    tune_data = train_part.unionByName(data.filter(F.col("split") == "validation"))
+    tune_data = in_large_parts(train_part.unionByName(data.filter(F.col("split") == "validation")))
+    made_with, done = fingerprint(tune_data.withColumn("features", vector_to_array("features"))), {}
+    previous = sinks.read_current(spark, store) if store else None
+    if previous is not None:
+        done = {r["params"]: r["rmse"] for r in previous.where(F.col("made_with") == made_with).collect()}  # a row per trial
+    rng = random.Random(seed)
     results = []
-    for i, p in enumerate(space):
-        if i in done:
-            results.append((i, done[i][0], done[i][1]))
-            continue
-        params = {**DEFAULT_GBT, **p, "maxIter": 30}
-        model, _ = fit_boosted(tune_data, params)
-        rmse = validation_rmse(model, data)
-        results.append((i, params, rmse))
-        if store:
-            sinks.append_part(spark.createDataFrame([(i, json.dumps(params), float(rmse))], "trial INT, params STRING, rmse DOUBLE"), store)
+    for i in range(trials):
+        params = {**DEFAULT_GBT, **{k: rng.choice(v) for k, v in SEARCH_SPACE.items()}, "maxIter": TRIAL_TREES}
+        key = json.dumps(params, sort_keys=True)
+        if key not in done:
+            done[key] = float(validation_rmse(fit_boosted(tune_data, params)[0], data))
+            if store:
+                sinks.append_part(spark.createDataFrame([(made_with, key, done[key])], "made_with STRING, params STRING, rmse DOUBLE"), store)
+        results.append((i, params, done[key]))
     best = min(results, key=lambda r: (r[2], r[0]))
     return {"trials": results, "best": best[1]}
 
 
-def train_price_model(features: DataFrame, run_dir: str, trials: int = 0, seed: int = 42, params: dict | None = None) -> dict:
-    """Tune (optional), fit with early stopping, refit on train plus validation with the stopped
-    tree count, write the model, feature order and per-split metrics, and register the run."""
+def in_large_parts(data: DataFrame) -> DataFrame:
+    return data.coalesce(data.count() // ROWS_PER_PART + 1)
+
+
+def training_table(features: DataFrame, path: str) -> DataFrame:
+    """Vectors, target, weight and split of all rows, written once and read in a few large parts.
+
+    Fitting trees runs several jobs a level over this table, so small parts would cost more than they share.
+    """
     spark = features.sparkSession
-    data = assembled(with_weights(features)).persist(StorageLevel.MEMORY_AND_DISK)
-    chosen = dict(params or DEFAULT_GBT)
-    if trials:
-        subset = fe.tuning_subset(data.filter(F.col("split") == "train"))
-        chosen = {**tune(data, subset, trials, seed, f"{run_dir}/trials")["best"], "maxIter": DEFAULT_GBT["maxIter"]}
-    _, trees = fit_boosted(data, chosen)
-    refit_data = data.filter(F.col("split").isin("train", "validation")).withColumn(
-        "weight", F.when(F.col("split") == "validation", F.lit(1.0)).otherwise(F.col("weight"))
-    )
-    final = gbt({**chosen, "maxIter": max(1, trees)}, validation=False, seed=seed).fit(refit_data)
-    pipeline = PipelineModel(stages=[final])
-    pipeline.write().save(f"{run_dir}/model")
-    scored = final.transform(data).select("txn_id", "split", "log_price", F.col("prediction"))
+    assembled(with_weights(features)).select("txn_id", "split", "resale_price", "log_price", "weight", "features").write.parquet(path)
+    return in_large_parts(spark.read.parquet(path))
+
+
+def serving_encodings(features: DataFrame) -> DataFrame:
+    """The mean log price per town and per model over training rows, and over all of them (``name`` null)."""
+    train = features.filter(F.col("split") == "train")
+    by = [train.groupBy(F.col(c).alias("name")).agg(F.avg("log_price").alias("enc")).where("name is not null").select(F.lit(c).alias("kind"), "name", "enc") for c in ("town", "flat_model")]
+    overall = train.agg(F.avg("log_price").alias("enc")).select(F.lit("all").alias("kind"), F.lit(None).cast("string").alias("name"), "enc")
+    return by[0].union(by[1]).union(overall)
+
+
+def train_price_model(features: DataFrame, run_dir: str, trials: int = TRIALS, seed: int = 42, params: dict | None = None, trial_store: str | None = None) -> dict:
+    """Tune, fit with early stopping, refit on train plus validation with the stopped tree count, and
+    write what serving needs: model, feature order, encodings, market snapshot and metrics per split.
+
+    Given ``params`` are taken as they are. Returns the run's register row and its scored rows.
+    """
+    spark = features.sparkSession
+    features.write.parquet(f"{run_dir}/features")
+    features = spark.read.parquet(f"{run_dir}/features")
+    data = training_table(features, f"{run_dir}/vectors").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        chosen = dict(params or DEFAULT_GBT)
+        if trials and not params:
+            subset = fe.tuning_subset(features.filter(F.col("split") == "train"))
+            best = tune(data, subset, trials, seed, trial_store or f"{run_dir}/trials")["best"]
+            chosen = {**best, "maxIter": DEFAULT_GBT["maxIter"]}
+        _, trees = fit_boosted(data, chosen)
+        refit_data = data.filter(F.col("split").isin("train", "validation")).withColumn(
+            "weight", F.when(F.col("split") == "validation", F.lit(1.0)).otherwise(F.col("weight"))
+        )
+        final = gbt({**chosen, "maxIter": max(1, trees)}, validation=False, seed=seed).fit(refit_data)
+        PipelineModel(stages=[final]).write().save(f"{run_dir}/model")
+        final.transform(data).select("txn_id", "split", "resale_price", "log_price", "prediction").write.parquet(f"{run_dir}/scored")
+    finally:
+        data.unpersist()
+    scored = spark.read.parquet(f"{run_dir}/scored")
     preds = scored.select(F.lit("gbt").alias("model"), "split", "txn_id", F.col("log_price").alias("log_actual"), F.col("prediction").alias("log_pred"))
-    metrics = models.regression_metrics(preds)
-    sinks.write_version(metrics, f"{run_dir}/metrics")
+    metrics = spark.read.parquet(sinks.write_version(models.regression_metrics(preds), f"{run_dir}/metrics"))
+    serving_encodings(features).write.parquet(f"{run_dir}/encodings")
+    fe.market_snapshot(features).write.parquet(f"{run_dir}/snapshot")
     meta = spark.createDataFrame([(json.dumps(list(fe.MODEL_FEATURES)), json.dumps(chosen), trees)], "feature_order STRING, params STRING, trees INT")
     sinks.write_version(meta, f"{run_dir}/manifest")
-    by_split = {r["split"]: r for r in metrics.collect()}
-    val = lambda split, m: float(by_split[split][m]) if split in by_split and by_split[split][m] is not None else None
-    reg = spark.createDataFrame(
-        [(run_dir, val("train", "mape"), val("validation", "mape"), val("test", "mape"), val("test", "rmse"), val("test", "r2"))],
-        "run_dir STRING, train_mape DOUBLE, validation_mape DOUBLE, test_mape DOUBLE, test_rmse DOUBLE, test_r2 DOUBLE",
-    ).select(F.current_timestamp().alias("trained_at"), "*", F.lit(False).alias("is_active"))
-    sinks.append_part(reg, f"{run_dir.rsplit('/', 1)[0]}/registry")
-    return {"model": final, "scored": scored, "metrics": metrics, "data": data, "trees": trees, "params": chosen}
+    found = {(r["split"], m): r[m] for r in metrics.collect() for m in ("mape", "rmse", "r2")}
+    row = {
+        "run_id": run_dir.rstrip("/").rsplit("/", 1)[-1], "run_dir": run_dir, "trained_at": datetime.now(timezone.utc).replace(tzinfo=None),
+        **{f"{split}_mape": found.get((split, "mape")) for split in ("train", "validation", "test")},
+        "test_rmse": found.get(("test", "rmse")), "test_r2": found.get(("test", "r2")),
+    }
+    return {"run": row, "scored": scored, "metrics": metrics, "trees": trees, "params": chosen}
 
 
-def price_model_training_job(spark: SparkSession, tables_dir: str, run_dir: str | None = None, trials: int = 0) -> DataFrame:
+def price_model_training_job(spark: SparkSession, tables_dir: str, run_dir: str | None = None, trials: int = TRIALS) -> DataFrame:
     t = Tables(spark, tables_dir)
-    feats = fe.training_features(t.resale_prices, t.rate_lines, t.towns)
-    run_dir = run_dir or scratch_path(spark, "runs") + "/run"
-    out = train_price_model(feats, run_dir, trials=trials)
+    out = train_price_model(fe.training_features(t.resale_prices, t.rate_lines, t.towns), run_dir or scratch_path(spark, "run"), trials=trials)
     test = out["scored"].filter(F.col("split") == "test")
-    return test.join(out["data"].select("txn_id", "resale_price"), "txn_id").select(
-        "txn_id", "resale_price", F.expm1("prediction").alias("predicted_price")
-    )
+    return test.select("txn_id", "resale_price", F.expm1("prediction").alias("predicted_price"))
 
 
 def hyperparameter_search_job(spark: SparkSession, tables_dir: str, store: str | None = None, trials: int = 4, seed: int = 7) -> DataFrame:
     t = Tables(spark, tables_dir)
-    data = assembled(with_weights(fe.training_features(t.resale_prices, t.rate_lines, t.towns))).persist(StorageLevel.MEMORY_AND_DISK)
-    subset = fe.tuning_subset(data.filter(F.col("split") == "train"))
-    result = tune(data, subset, trials, seed, store or scratch_path(spark, "trials"))
+    features = fe.training_features(t.resale_prices, t.rate_lines, t.towns)
+    data = training_table(features, f"{scratch_path(spark, 'search')}/vectors").persist(StorageLevel.MEMORY_AND_DISK)
+    subset = fe.tuning_subset(fe.temporal_split(t.resale_prices).filter(F.col("split") == "train"))
+    try:
+        result = tune(data, subset, trials, seed, store or shared_path(spark, "trials"))
+    finally:
+        data.unpersist()
     rows = [(i, json.dumps(p, sort_keys=True), float(r)) for i, p, r in result["trials"]]
     return spark.createDataFrame(rows, "trial INT, params STRING, val_rmse DOUBLE")
 
 
-def random_forest_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The forest baseline: 300 trees, depth 20, 5 rows per leaf, 70% of features per split, seed 42, unweighted."""
+def random_forest_baseline_job(spark: SparkSession, tables_dir: str, trees: int = 300, group: int = 20) -> DataFrame:
+    """The forest baseline: 300 trees, depth 20, 5 rows per leaf, 70% of features per split, seed 42, unweighted.
+
+    Trees are fitted in groups whose predictions are averaged, so that no more than ``group`` trees and
+    their statistics are in memory at once.
+    """
     t = Tables(spark, tables_dir)
-    data = assembled(fe.training_features(t.resale_prices, t.rate_lines, t.towns)).persist(StorageLevel.MEMORY_AND_DISK)
-    rf = RandomForestRegressor(featuresCol="features", labelCol="log_price", numTrees=300, maxDepth=20, minInstancesPerNode=5,
-                               featureSubsetStrategy="0.7", seed=42, maxBins=64, maxMemoryInMB=2048, cacheNodeIds=True)
-    model = rf.fit(data.filter(F.col("split") == "train"))
-    test = model.transform(data.filter(F.col("split") == "test"))
-    return test.select("txn_id", "resale_price", F.expm1("prediction").alias("predicted_price"))
+    features = fe.training_features(t.resale_prices, t.rate_lines, t.towns)
+    data = training_table(features, f"{scratch_path(spark, 'forest')}/vectors")
+    train, test = data.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK), data.filter(F.col("split") == "test")
+    parts = []
+    try:
+        for i in range(0, trees, group):
+            forest = RandomForestRegressor(featuresCol="features", labelCol="log_price", numTrees=min(group, trees - i), maxDepth=20, minInstancesPerNode=5,
+                                           featureSubsetStrategy="0.7", seed=42 + i, maxBins=64, maxMemoryInMB=256)
+            path = f"{scratch_path(spark, 'forest')}/predictions"
+            forest.fit(train).transform(test).select("txn_id", "resale_price", "prediction", F.lit(min(group, trees - i)).alias("trees")).write.parquet(path)
+            parts.append(path)
+    finally:
+        train.unpersist()
+    mean = F.sum(F.col("prediction") * F.col("trees")) / F.sum("trees")
+    return spark.read.parquet(*parts).groupBy("txn_id", "resale_price").agg(F.expm1(mean).alias("predicted_price"))
 
 
 def split_diagnostics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +228,7 @@ def split_diagnostics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def serving_features(completed: DataFrame, distances: DataFrame, snapshot: DataFrame, sales: DataFrame, rates: DataFrame,
-                     encodings: dict, towns: DataFrame, as_of_year: int = valuation.AS_OF_YEAR, month_num: int = 6) -> DataFrame:
+                     encodings: DataFrame, towns: DataFrame, as_of_year: int = valuation.AS_OF_YEAR, month_num: int = 6) -> DataFrame:
     """The model's feature row for each completed request.
 
     Rolling market values come from the segment snapshot, else the overall
@@ -214,90 +268,108 @@ def serving_features(completed: DataFrame, distances: DataFrame, snapshot: DataF
     out = out.withColumn("town_yoy_appreciation_lag1", F.coalesce(F.when(F.col("_p2") > 0, (F.col("_p1") - F.col("_p2")) / F.col("_p2")), F.lit(0.0)))
     out = out.withColumn("town_5yr_cagr_lag1", F.coalesce(F.when((F.col("_p1") > 0) & (F.col("_p6") > 0), F.pow(F.col("_p1") / F.col("_p6"), 0.2) - 1), F.lit(0.0)))
     last_rate = rates.orderBy(F.desc("month")).first()
-    out = out.withColumn("sora_3m", F.lit(float(last_rate["sora_3m"]) if last_rate else 0.0))
+    out = out.withColumn("sora_3m", F.lit(float(last_rate["sora_3m"]) if last_rate else DEFAULT_RATE))
     out = out.withColumn("sora_3m_change_3m", F.lit(float(last_rate["sora_3m_change_3m"] or 0.0) if last_rate else 0.0))
-    for col, table in encodings.items():
-        enc = table.select(F.col(col).alias(f"_{col}"), F.col("enc").alias(f"{col}_enc"))
-        out = out.join(enc, out[col] == enc[f"_{col}"], "left").drop(f"_{col}")
+    overall = encodings.where("kind = 'all'").select("enc").scalar()
+    for column in ("town", "flat_model"):
+        own = encodings.where(F.col("kind") == column).select(F.col("name").alias(column), F.col("enc").alias("_own"))
+        out = out.join(own, column, "left").withColumn(f"{column}_enc", F.coalesce("_own", overall)).drop("_own")
     return out.select("request_id", "town", "flat_type", *fe.MODEL_FEATURES)
 
 
-def saved_valuation_refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Re-value every saved request with a freshly trained model; commits the valuations as a new version."""
-    t = Tables(spark, tables_dir)
-    sales = t.resale_prices
-    feats = fe.training_features(sales, t.rate_lines, t.towns)
-    run = train_price_model(feats, f"{out_dir}/run")
-    data = run["data"]
-    mape_test = run["metrics"].filter(F.col("split") == "test").select("mape").first()[0]
-    train = data.filter(F.col("split") == "train").withColumn("_t", fe.log_price())
-    overall = train.agg(F.avg("_t")).first()[0]
-    encodings = {c: train.groupBy(c).agg(F.avg("_t").alias("enc")) for c in ("town", "flat_model")}
-    req = valuation.requests_from_saved(t.saved_predictions)
-    completed = valuation.complete_requests(req, sales)
-    distances = valuation.resolve_distances(req, geo.block_attributes(sales))
-    snapshot = fe.market_snapshot(feats)
-    rates = fe.rate_history_load(t.rate_lines)
-    sf = serving_features(completed, distances, snapshot, sales, rates, encodings, t.towns)
-    sf = sf.withColumn("town_enc", F.coalesce("town_enc", F.lit(overall))).withColumn("flat_model_enc", F.coalesce("flat_model_enc", F.lit(overall)))
-    scored = run["model"].transform(assembled(sf.withColumn("log_price", F.lit(0.0))))
-    price = F.bround(F.expm1("prediction"), 0)
-    out = scored.select("request_id", price.alias("predicted_price"))
-    m = F.lit(mape_test)
-    out = out.select("request_id", "predicted_price",
-                     F.greatest(F.lit(0.0), F.bround(F.col("predicted_price") * (1 - m / 100), 0)).alias("price_low"),
-                     F.bround(F.col("predicted_price") * (1 + m / 100), 0).alias("price_high"))
-    path = sinks.write_version(out, f"{out_dir}/saved_valuations")
-    return spark.read.parquet(path)
-
-
-def saved_valuation_refresh_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return saved_valuation_refresh(spark, tables_dir, out_dir or scratch_path(spark, "valuations"))
-
-
-def serving_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The model feature row of every saved request, from training encodings, market snapshots, growth and rates."""
+def release_price_model(spark: SparkSession, tables_dir: str, runs_dir: str, trials: int = TRIALS, params: dict | None = None) -> dict:
+    """Train one run from the stored tables, register it under ``runs_dir`` and return the active run."""
     t = Tables(spark, tables_dir)
-    sales = t.resale_prices
-    feats = fe.training_features(sales, t.rate_lines, t.towns)
-    train = feats.filter(F.col("split") == "train").withColumn("_t", fe.log_price())
-    overall = train.agg(F.avg("_t")).first()[0]
-    encodings = {c: train.groupBy(c).agg(F.avg("_t").alias("enc")) for c in ("town", "flat_model")}
-    req = valuation.requests_from_saved(t.saved_predictions)
-    completed = valuation.complete_requests(req, sales)
-    distances = valuation.resolve_distances(req, geo.block_attributes(sales))
-    sf = serving_features(completed, distances, fe.market_snapshot(feats), sales, fe.rate_history_load(t.rate_lines), encodings, t.towns)
-    return sf.withColumn("town_enc", F.coalesce("town_enc", F.lit(overall))).withColumn("flat_model_enc", F.coalesce("flat_model_enc", F.lit(overall)))
-
-
-def _scored_requests(spark: SparkSession, tables_dir: str, out_dir: str, params: dict | None = None):
-    """Train a model under ``out_dir`` and build the serving rows of every saved request."""
+    features = fe.training_features(t.resale_prices, t.rate_lines, t.towns)
+    run = train_price_model(features, f"{runs_dir}/run-{sinks.new_version_id()}", trials, params=params, trial_store=f"{runs_dir}/trials")["run"]
+    register = Registry(spark, f"{runs_dir}/registry")
+    register.register(run)
+    return register.active()
+
+
+def runs_folder(spark: SparkSession, tables_dir: str) -> str:
+    """The shared folder of the runs trained on this sales table as it is now."""
+    sales = Tables(spark, tables_dir).resale_prices
+    rows, digest = sales.agg(F.count(F.lit(1)), F.sum(F.xxhash64("txn_id", "month", "resale_price").cast("decimal(38,0)"))).first()
+    return f"{shared_path(spark, 'price-models')}/{rows}-{digest}"
+
+
+def active_run(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> dict:
+    """The active run for the stored sales; only where none is registered yet is one trained."""
+    runs_dir = runs_dir or runs_folder(spark, tables_dir)
+    return Registry(spark, f"{runs_dir}/registry").active() or release_price_model(spark, tables_dir, runs_dir)
+
+
+def request_features(spark: SparkSession, tables_dir: str, run: dict, requests: DataFrame | None = None) -> DataFrame:
+    """The model's feature row of every saved request (or of ``requests``), from what the run has saved."""
     t = Tables(spark, tables_dir)
-    sales = t.resale_prices
-    feats = fe.training_features(sales, t.rate_lines, t.towns)
-    run = train_price_model(feats, f"{out_dir}/run", params=params)
-    rows = serving_features_job(spark, tables_dir)
-    return run, rows, f"{out_dir}/run/model"
+    requests = valuation.requests_from_saved(t.saved_predictions) if requests is None else requests
+    completed = valuation.complete_requests(requests, t.resale_prices)
+    distances = valuation.resolve_distances(requests, geo.block_attributes(t.resale_prices))
+    saved = {name: spark.read.parquet(f"{run['run_dir']}/{name}") for name in ("snapshot", "encodings")}
+    return serving_features(completed, distances, saved["snapshot"], t.resale_prices, fe.rate_history_load(t.rate_lines), saved["encodings"], t.towns)
+
+
+def score_requests(rows: DataFrame, run: dict) -> DataFrame:
+    """``request_id`` with the saved model's price and its band from the run's test error, in whole numbers."""
+    model = PipelineModel.load(f"{run['run_dir']}/model")
+    price, error = F.bround(F.expm1("prediction"), 0), run["test_mape"] / 100
+    scored = model.transform(assembled(rows)).select("request_id", price.alias("predicted_price"))
+    band = [F.greatest(F.lit(0.0), F.bround(F.col("predicted_price") * F.lit(x), 0)) for x in (1 - error, 1 + error)]
+    return scored.select("request_id", "predicted_price", band[0].alias("price_low"), band[1].alias("price_high"))
+
 
+def value_saved_requests(spark: SparkSession, tables_dir: str, run: dict, out_dir: str) -> DataFrame:
+    """Value every saved request with ``run`` and commit the valuations as a new version of their table."""
+    rows = score_requests(request_features(spark, tables_dir, run), run)
+    return spark.read.parquet(sinks.write_version(rows, f"{out_dir}/saved_valuations"))
 
-def feature_contributions_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, params: dict | None = None) -> DataFrame:
-    from resalekit.operators import attribution
 
-    out_dir = out_dir or scratch_path(spark, "attribution")
-    _, rows, model_dir = _scored_requests(spark, tables_dir, out_dir, params)
-    return attribution.feature_contributions(rows, attribution.load_trees(spark, model_dir), fe.MODEL_FEATURES, missing=MISSING)
+def saved_valuation_refresh_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, runs_dir: str | None = None) -> DataFrame:
+    return value_saved_requests(spark, tables_dir, active_run(spark, tables_dir, runs_dir), out_dir or scratch_path(spark, "valuations"))
 
 
-def dollar_impacts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from resalekit.operators import attribution
+def price_model_release_job(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """Train and register a run, and compare the active run's valuations with the saved ones."""
+    runs_dir = runs_dir or runs_folder(spark, tables_dir)
+    run = release_price_model(spark, tables_dir, runs_dir)
+    valued = value_saved_requests(spark, tables_dir, run, runs_dir)
+    saved = Tables(spark, tables_dir).saved_predictions.select(F.col("id").alias("request_id"), F.col("predicted_price").alias("saved_price"))
+    return valued.join(saved, "request_id").select(
+        "request_id", F.lit(run["run_id"]).alias("run_id"), F.lit(run["test_mape"]).alias("test_mape"), "predicted_price", "price_low", "price_high",
+        "saved_price", (F.col("predicted_price") - F.col("saved_price")).alias("change"),
+    )
+
+
+def serving_features_job(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
+    return request_features(spark, tables_dir, active_run(spark, tables_dir, runs_dir))
+
+
+def town_estimates_job(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """Each town's representative flat, valued with the active price model."""
+    t = Tables(spark, tables_dir)
+    run = active_run(spark, tables_dir, runs_dir)
 
-    return attribution.dollar_impacts(feature_contributions_job(spark, tables_dir))
+    def scorer(completed: DataFrame) -> DataFrame:
+        flats = valuation.representative_requests(t.resale_prices, t.towns)
+        prices = score_requests(request_features(spark, tables_dir, run, flats), run)
+        return completed.join(prices.select("request_id", F.col("predicted_price").alias("price")), "request_id", "left")
 
+    return valuation.town_estimates(t.resale_prices, t.towns, scorer)
 
-def price_driver_ranking_job(spark: SparkSession, tables_dir: str, k: int = 5, direction: str | None = None) -> DataFrame:
-    from resalekit.operators import attribution
 
-    return attribution.rank_price_drivers(dollar_impacts_job(spark, tables_dir), k, direction)
+def feature_contributions_job(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
+    run = active_run(spark, tables_dir, runs_dir)
+    trees = attribution.load_trees(spark, f"{run['run_dir']}/model")
+    return attribution.feature_contributions(request_features(spark, tables_dir, run), trees, fe.MODEL_FEATURES, missing=MISSING)
+
+
+def dollar_impacts_job(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
+    return attribution.dollar_impacts(feature_contributions_job(spark, tables_dir, runs_dir))
+
+
+def price_driver_ranking_job(spark: SparkSession, tables_dir: str, k: int = 5, direction: str | None = None, runs_dir: str | None = None) -> DataFrame:
+    return attribution.rank_price_drivers(dollar_impacts_job(spark, tables_dir, runs_dir), k, direction)
 
 
 def run_history(registry: DataFrame, as_of=None, limit: int = 40, stale_days: int = 45) -> DataFrame:
@@ -312,9 +384,8 @@ def run_history(registry: DataFrame, as_of=None, limit: int = 40, stale_days: in
     )
 
 
-def run_history_job(spark: SparkSession, tables_dir: str, runs_root: str | None = None) -> DataFrame:
-    """Train one run from the tables under ``runs_root`` and list the runs registered there."""
-    t = Tables(spark, tables_dir)
-    runs_root = runs_root or scratch_path(spark, "runs")
-    train_price_model(fe.training_features(t.resale_prices, t.rate_lines, t.towns), f"{runs_root}/run-{sinks.new_version_id()}")
-    return run_history(sinks.read_current(spark, f"{runs_root}/registry"))
+def run_history_job(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """The runs registered for the stored sales; the first one is trained if there is none."""
+    runs_dir = runs_dir or runs_folder(spark, tables_dir)
+    active_run(spark, tables_dir, runs_dir)
+    return run_history(Registry(spark, f"{runs_dir}/registry").runs())

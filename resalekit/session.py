@@ -56,7 +56,12 @@ def cut_lineage(df, spark: SparkSession):
     return df
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A folder of that name, the same in every job, under the shared checkpoint or warehouse folder."""
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/resalekit/{name}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for job output under the shared checkpoint or warehouse folder."""
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/resalekit/{name}/{uuid.uuid4().hex}"
+    return f"{shared_path(spark, name)}/{uuid.uuid4().hex}"

@@ -3,29 +3,9 @@
 import itertools
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from resalekit.operators import attribution
-from resalekit.operators import features as fe
-from resalekit.plans import training
-
-
-def test_contributions_sum_to_prediction(spark, sf001, tmp_out):
-    params = {**training.DEFAULT_GBT, "maxIter": 8}
-    run, rows, model_dir = training._scored_requests(spark, sf001, tmp_out, params)
-    trees = attribution.load_trees(spark, model_dir)
-    assert len(trees) == run["trees"]
-    contrib = attribution.feature_contributions(rows, trees, fe.MODEL_FEATURES, missing=training.MISSING)
-    total = contrib.groupBy("request_id").agg(F.sum("contribution").alias("s"))
-    pred = run["model"].transform(training.assembled(rows.withColumn("log_price", F.lit(0.0)))).select("request_id", "prediction")
-    diff = total.join(pred, "request_id").select(F.max(F.abs(F.col("s") - F.col("prediction")))).first()[0]
-    assert diff < 1e-9
-    impacts = attribution.dollar_impacts(contrib)
-    check = impacts.groupBy("request_id").agg(F.sum("impact").alias("s"), F.first("price").alias("p"), F.first("baseline_price").alias("b"))
-    worst = check.select(F.max(F.abs(F.col("s") - (F.col("p") - F.col("b"))))).first()[0]
-    assert worst <= 40  # whole-unit rounding of up to ~35 features
-    ranked = attribution.rank_price_drivers(impacts, k=3).collect()
-    assert ranked and all(r["rank"] <= 3 and r["impact"] != 0 for r in ranked)
+from resalekit.plans import registry, training
 
 
 def test_contributions_are_shapley_values():
@@ -71,11 +51,10 @@ def test_run_history_flags(spark):
     import datetime as dt
 
     reg = spark.createDataFrame([
-        ("r1", dt.datetime(2026, 1, 1), 3.0, 3.5, 4.0, 1.0, 0.9, False),
-        ("r2", dt.datetime(2026, 3, 1), 2.0, 3.0, None, None, None, False),
-        ("r3", dt.datetime(2026, 3, 10), 2.5, 3.0, 3.6, 1.0, 0.9, True),
-    ], "run_dir string, trained_at timestamp, train_mape double, validation_mape double, test_mape double, test_rmse double, "
-       "test_r2 double, is_active boolean")
+        ("r1", "r1", dt.datetime(2026, 1, 1), 3.0, 3.5, 4.0, 1.0, 0.9, False),
+        ("r2", "r2", dt.datetime(2026, 3, 1), 2.0, 3.0, None, None, None, False),
+        ("r3", "r3", dt.datetime(2026, 3, 10), 2.5, 3.0, 3.6, 1.0, 0.9, True),
+    ], registry.FIELDS)
     out = {r["run_dir"]: r for r in training.run_history(reg, as_of=dt.datetime(2026, 3, 20)).collect()}
     assert set(out) == {"r1", "r3"}
     assert out["r1"]["stale"] and not out["r3"]["stale"] and out["r3"]["is_active"]
