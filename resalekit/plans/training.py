@@ -32,7 +32,7 @@ from resalekit.sources.tables import Tables
 MISSING = -1.0
 DEFAULT_GBT = {"maxDepth": 6, "maxIter": 60, "stepSize": 0.1, "subsamplingRate": 0.8, "maxBins": 64, "minInstancesPerNode": 5}
 #: Settings tried before a run is trained, and the trees of each try.
-TRIALS, TRIAL_TREES = 2, 15
+TRIALS, TRIAL_TREES = 2, 10
 ROWS_PER_PART = 200_000
 # Seeded random-search space for the boosted trees.
 SEARCH_SPACE = {
@@ -210,7 +210,7 @@ def random_forest_baseline_job(spark: SparkSession, tables_dir: str, trees: int
     try:
         for i in range(0, trees, group):
             forest = RandomForestRegressor(featuresCol="features", labelCol="log_price", numTrees=min(group, trees - i), maxDepth=20, minInstancesPerNode=5,
-                                           featureSubsetStrategy="0.7", seed=42 + i, maxBins=64, maxMemoryInMB=256)
+                                           featureSubsetStrategy="0.7", seed=42 + i, maxMemoryInMB=512)
             path = f"{scratch_path(spark, 'forest')}/predictions"
             forest.fit(train).transform(test).select("txn_id", "resale_price", "prediction", F.lit(min(group, trees - i)).alias("trees")).write.parquet(path)
             parts.append(path)
