@@ -59,13 +59,23 @@ def template(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(kind > 0, kind, value), np.where(kind > 0, value, np.uint64(0)), name & opens
 
 
+def _windows(words: np.ndarray, values: np.ndarray, is_plain: np.ndarray) -> np.ndarray:
+    """A hash per window of template ``words``; where none of them is plain, of what the placeholders stand for."""
+    windows = run_hashes(words, WINDOW)
+    plain_before = np.concatenate([[0], np.cumsum(is_plain)])
+    bare = plain_before[WINDOW:] == plain_before[:-WINDOW] if len(words) >= WINDOW else np.ones(len(windows), bool)
+    return np.where(bare, run_hashes(np.where(values > 0, values, words), WINDOW), windows) if bare.any() else windows
+
+
 def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     """``id``, ``at`` (first word), ``window`` (hash), ``slots`` (what its placeholders hold) and ``named`` for each window.
 
     A place has a second window if a capitalised word in it opens a sentence: there it is a
     plain word. ``named`` is the hash with placeholders for such words, the same for both.
+    Windows of placeholders alone say nothing about a question: they are hashed with the numbers
+    and names themselves. A text under WINDOW words is one such window as a whole.
     ``texts`` has ``id`` and ``text``. With ``wanted``, a bitmap of window hashes, other windows
-    are left out. Texts under WINDOW words have none.
+    are left out.
     """
     bits = texts.sparkSession.sparkContext.broadcast(wanted)
 
@@ -73,10 +83,12 @@ def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> Data
         for batch in batches:
             for key, raw in zip(batch.column("id"), text_bytes(batch.column("text"))):
                 words, values, openers = template(raw)
-                if len(words) < WINDOW:
+                if not len(words):
                     continue
-                named = run_hashes(words, WINDOW)
-                plain = run_hashes(np.where(openers, values, words), WINDOW)
+                named = _windows(words, values, values == 0)
+                plain = _windows(np.where(openers, values, words), values, (values == 0) | openers)
+                if len(words) < WINDOW:
+                    values, openers = (np.pad(x, (0, WINDOW - len(words))) for x in (values, openers))
                 for windows, held, at in ((named, values, np.arange(len(named))), (plain, np.where(openers, np.uint64(0), values), np.flatnonzero(plain != named))):
                     if bits.value is not None:
                         place = windows[at] & np.uint64(BITS - 1)
@@ -103,7 +115,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> D
     """The pairs of documents and benchmark items they hold: ``doc_id``, ``item_id``, ``covered``.
 
     ``covered`` is the share of the item's distinct windows found in the document, at least
-    ``least``. Items under WINDOW words cannot be told from ordinary text and are not searched.
+    ``least``. Items without plain words count only with their own numbers and names. Items under
+    WINDOW words cannot be told from ordinary text, and are found where they are the whole document.
     Null texts, and rows without an id, give no pairs. Repeated rows count once.
     """
     docs = texts_only(docs).where("doc_id is not null").withColumnRenamed("doc_id", "id")

@@ -41,6 +41,16 @@ def test_benchmark_items_are_found_when_names_that_open_sentences_changed(spark)
     assert {(r.doc_id, r.item_id): r.covered for r in found.collect()} == {(1, 1): 1.0, (2, 2): 1.0}
 
 
+def test_lists_of_other_numbers_or_names_are_not_benchmark_items(spark):
+    pick = random.Random(2)
+    numbers = lambda n: " ".join(str(pick.randrange(10**6)) for _ in range(n))
+    names = lambda n: " ".join("".join(pick.choice("abcdefg") for _ in range(6)).capitalize() for _ in range(n))
+    items = [(1, numbers(12)), (2, names(12)), (3, "Who is Anna?"), (4, "")]  # made up
+    docs = [(1, numbers(100_000)), (2, names(40)), (3, f"{numbers(9)} {items[0][1]} {numbers(9)}"), (4, items[1][1]), (5, "Who is Anna?"), (6, "Who is Peter?")]
+    found = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(3, 1), (4, 2), (5, 3)}
+
+
 def test_benchmark_items_are_found_in_lower_case(spark):
     item = "The train is late. We wait at the gate. They sell hot tea. It costs less than a ticket. Was it worth the money?"  # made up
     found = decontaminate.contaminated(spark.createDataFrame([(1, item.lower())], "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
