@@ -25,19 +25,23 @@ _TOKEN = re.compile(
     r"""|<(?P<end>/?)(?P<name>[a-z][\w:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|</?[a-z][^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<""",
     re.I | re.S,
 )
-_ATTRIBUTE = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_ATTRIBUTE = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 ARTICLE = {"article", "main"}
 #: Elements that never hold an article's text.
 CHROME = set("nav footer aside form button menu dialog head".split())
-#: Words in an element's class, id or role that mark it as something else than the article.
+#: Words that mark an element as something else than the article, if its class, id, role or label consists of them and words of layout.
 CHROME_WORDS = set(
     "ad ads advert adverts advertisement sponsor sponsored promo banner nav navigation navbar menu breadcrumb breadcrumbs sidebar aside widget footer masthead "
     "cookie cookies consent notice alert popup modal newsletter subscribe subscription share sharing social related recommended comment comments disqus reply replies "
     "respond search login signup pagination pager toolbar contentinfo complementary".split()
 )
+LAYOUT_WORDS = set(
+    "area articles bar block bottom box btn button buttons column container content desktop fixed form global group header icons inner item items left links list main mobile "
+    "module outer page panel posts primary reader readers right row secondary section site slot sticky stories strip this thread top unit user users wrap wrapper".split()
+)
 
 
 class Line(NamedTuple):
@@ -48,6 +52,20 @@ class Line(NamedTuple):
     chrome: bool
 
 
+def marks_chrome(attributes: str) -> bool:
+    """Whether a tag's attributes name it as something else than the article.
+
+    Names count as a whole: ``share-buttons`` is a row of buttons, ``share-prices`` a subject.
+    """
+    for kind, *values in _ATTRIBUTE.findall(attributes):
+        value = re.sub("([a-z])([A-Z])", r"\1-\2", "".join(values)).lower()
+        for name in [value] if kind.lower() == "aria-label" else value.split():
+            words = set(re.findall("[a-z]+", name))
+            if words & CHROME_WORDS and words <= CHROME_WORDS | LAYOUT_WORDS:
+                return True
+    return False
+
+
 def page_lines(source: str) -> list[Line]:
     """The non-empty text blocks of a page in order, with white space folded and references decoded."""
     lines: list[Line] = []
@@ -88,7 +106,7 @@ def page_lines(source: str) -> list[Line]:
             while len(open_tags) > 1 and open_tags[-1][0] in INLINE | {"p"} | closes:
                 open_tags.pop()
             _, article, chrome = open_tags[-1]
-        marked = token["rest"] and (_HIDDEN.search(token["rest"]) or CHROME_WORDS & set(re.split(r"[^a-z]+", " ".join(_ATTRIBUTE.findall(token["rest"])).lower())))
+        marked = token["rest"] and (_HIDDEN.search(token["rest"]) or marks_chrome(token["rest"]))
         now_chrome = chrome or name in CHROME or bool(marked) and name not in ARTICLE | {"body", "html"} or name == "header" and not article
         if now_chrome != chrome:
             flush()
@@ -126,8 +144,12 @@ def common_lines(a: list[int], b: list[int]) -> list[int]:
 
 
 def main_text(lines: list[Line], shared: set[int]) -> str:
-    """The main text of a page from the lines that markup does not rule out, given the places of those that neighbours share."""
-    own = {line.article for i, line in enumerate(lines) if i not in shared and line.article > 0}
+    """The main text of a page from the lines that markup does not rule out, given the places of those that neighbours share.
+
+    On a page without article elements, ``main`` is the article.
+    """
+    articles = any(line.article > 0 for line in lines)
+    own = {line.article for i, line in enumerate(lines) if i not in shared and (line.article > 0 or line.article < 0 and not articles)}
     return "\n".join(line.text for i, line in enumerate(lines) if i not in shared or line.article in own)
 
 

@@ -10,6 +10,7 @@ import base64
 import hashlib
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,6 +32,7 @@ _STRING = re.compile(r"(?<![\w+/=-])[A-Za-z0-9+/_=-]{16,}(?![\w+/=-])", re.ASCII
 _KNOWN = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+|(?-i:[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{4}){2,7}[A-Z0-9]{0,3}))")
 #: Where a string that is no key as a whole is cut, so that words around a key do not hide it.
 _PARTS = (re.compile(r"[^/=]{16,}"), re.compile(r"[^/=-]{16,}"))
+_MIXED = re.compile("[a-z][A-Z]")
 CHARACTERS_PER_TOKEN = 2.2
 
 
@@ -42,8 +44,12 @@ def byte_vocabulary(path: str) -> tiktoken.Encoding:
 
 
 def looks_random(string: str, vocabulary: tiktoken.Encoding, limit: float = CHARACTERS_PER_TOKEN) -> bool:
-    """Whether a string mixes letters and digits and takes at least one token per ``limit`` characters."""
-    if not (any(c.isdigit() for c in string) and any(c.isalpha() for c in string)) or _KNOWN.fullmatch(string):
+    """Whether a string is mixed and takes at least one token per ``limit`` characters.
+
+    Mixed strings hold letters and digits, or capitals after small letters. Letters of one case are
+    words of some language: rare ones take as many tokens as random letters do.
+    """
+    if not (_MIXED.search(string) or any(c.isdigit() for c in string) and any(c.isalpha() for c in string)) or _KNOWN.fullmatch(string):
         return False
     return len(string) <= limit * len(vocabulary.encode_ordinary(string))
 
@@ -58,11 +64,21 @@ def secret_spans(text: str, vocabulary: tiktoken.Encoding) -> list[tuple[int, in
     spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = sorted(spans)
+    starts, ends = [], []  # of the known spans, overlapping ones as one
+    for start, _, end in sorted(spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def known(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and ends[before - 1] > start
 
     def search(start: int, end: int, cuts: tuple[re.Pattern, ...]) -> None:
         string = text[start:end] if cuts is _PARTS else text[start:end].replace("-", "")  # dates in a path are full of hyphens
-        if not any(a < end and start < b for a, _, b in known) and looks_random(string, vocabulary):
+        if not known(start, end) and looks_random(string, vocabulary):
             spans.append((start, 3, end))
         elif cuts:
             for part in cuts[0].finditer(text, start, end):

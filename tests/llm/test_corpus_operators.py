@@ -109,6 +109,19 @@ def test_short_pages_under_a_large_menu_and_copies_lose_the_template(spark):
     assert page_texts(spark, [page.format(i=i) for i in towns]) == [f"Story of town {i}" for i in towns]
 
 
+def test_class_names_count_as_a_whole(spark):
+    page = (
+        "<article><h1>Town {i}</h1><div class='notice-board-history'>The board of {i}</div><p class='share-prices'>Shares of {i}</p>"
+        "<div class='share-buttons'>Send {i}</div><div class='cookieNotice'>We use {i} cookies</div><div id='comment-{i}'>Nice {i}</div></article>"
+    )
+    assert page_texts(spark, [page.format(i=i) for i in range(4)]) == [f"Town {i}\nThe board of {i}\nShares of {i}" for i in range(4)]
+
+
+def test_main_is_the_article_of_a_page_without_one(spark):
+    page = "<div>Welcome</div><main><h1>Town {i}</h1><p>The long story of town {i} and of how it went on in {i}</p><h2>Weather</h2><p>No warnings.</main><div>All rights reserved</div>"
+    assert page_texts(spark, [page.format(i=i) for i in range(4)]) == [f"Town {i}\nThe long story of town {i} and of how it went on in {i}\nWeather\nNo warnings." for i in range(4)]
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     pick = random.Random(3)
     for _ in range(500):
