@@ -53,7 +53,8 @@ def scan_raw_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Da
     def value(column: str) -> Column:  # a column that the header lacks has position 0
         return F.nullif(F.get("values", F.col(column) - 1), F.lit("")).alias(column)
 
-    rows = records.join(places, "file").where(F.col("at") > F.col("first"))
+    # A row per file; by its estimates Spark would send the records instead.
+    rows = records.join(F.broadcast(places), "file").where(F.col("at") > F.col("first"))
     return rows.select(
         F.url_decode(F.element_at(F.split("file", "/"), -1)).alias("source_file"),
         (F.col("at") - F.col("first")).alias("line_no"), *[value(c) for c in RAW_COLUMNS],

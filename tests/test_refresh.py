@@ -51,6 +51,12 @@ def test_scan_raw_csv_header_layouts(spark, tmp_out):
     assert out[("b_new.csv", 1)]["remaining_lease"] == "64 years 02 months"
 
 
+def test_scan_sends_the_headers_and_not_the_records_to_every_task(spark, tmp_out):
+    write(os.path.join(tmp_out, "a.csv"), "month,town\n1995-01,BEDOK\n")
+    plan = scan_raw_csv(spark, tmp_out)._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_arrival_ids_increase_with_order(spark):
     df = spark.createDataFrame([("b", 1), ("a", 2), ("a", 1), ("c", 7)], "source_file string, line_no long")
     rows = refresh.assign_arrival_ids(df.repartition(3), 100).orderBy("source_file", "line_no").collect()
