@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resalekit.functions import haversine_km
 from resalekit.functions.exprs import EARTH_RADIUS_KM
 from resalekit.sources.tables import Tables
 
@@ -24,13 +25,43 @@ def grid_steps(farthest_north: float, radius_km: float) -> tuple[float, float]:
     return height, height / narrowing if narrowing > 0.01 else 400.0
 
 
+def on_sphere(places: pd.DataFrame) -> np.ndarray:
+    """Points of the unit sphere, one column per place."""
+    lat, lng = np.radians(places["lat"].to_numpy()), np.radians(places["lng"].to_numpy())
+    return np.array([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
+
+
+def local_prices(asked: pd.DataFrame, sold: pd.DataFrame, radius_km: float) -> pd.DataFrame:
+    """Neighbours and their median price for the months and places ``asked`` of one flat type and cell.
+
+    ``sold`` has the prices in and around the cell; it is sorted by price once, so that each median is
+    found by counting.
+    """
+    sold = sold.sort_values("price_sqm")
+    months, prices, n, priced = (sold[c].to_numpy() for c in ("month_at", "price_sqm", "n", "priced"))
+    points, farthest = on_sphere(sold), (2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)) ** 2
+    found = []
+    for month, places in asked.groupby("month_at"):
+        recent = np.flatnonzero((months >= month - 12) & (months < month))
+        (x, y, z), centres = points[:, recent], on_sphere(places).T
+        for index, (a, b, c) in zip(places.index, centres):
+            near = recent[(x - a) ** 2 + (y - b) ** 2 + (z - c) ** 2 <= farthest]
+            if len(near):
+                upto = priced[near].cumsum()
+                middle = near[np.searchsorted(upto, [(upto[-1] - 1) // 2, upto[-1] // 2], side="right")] if upto[-1] else None
+                found.append((index, n[near].sum(), None if middle is None else prices[middle].mean()))
+    found = pd.DataFrame(found, columns=["index", "neighbours", "local_price_sqm"]).set_index("index")
+    return asked[PLACE].join(found, how="inner")
+
+
 def nearby_price_check(sales: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Per located sale, the number and median price per square metre of its neighbours.
 
     Neighbours are the located sales of the same flat type within ``radius_km`` in the twelve calendar
     months before the sale's own. They are searched once for each flat type, month and place, and equal
     prices of one place and month travel as one row with their number, so a place with very many sales
-    costs no more than its distinct prices. The join is by flat type, year and grid cell. Places on
+    costs no more than its distinct prices. Each flat type and grid cell is searched by itself, together
+    with the prices of the cells around it, so pairs of neighbours are never stored or sent. Places on
     either side of the 180th meridian are not neighbours.
     """
     located = sales.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & (F.col("floor_area_sqm") > 0)).select(
@@ -38,19 +69,17 @@ def nearby_price_check(sales: DataFrame, radius_km: float = 1.0) -> DataFrame:
         (F.col("resale_price") / F.col("floor_area_sqm")).alias("price_sqm"),
     )
     height, width = grid_steps(located.agg(F.max(F.abs("lat"))).first()[0] or 0.0, radius_km)
-    row, column = F.floor(F.col("lat") / height), F.floor(F.col("lng") / width)
-
-    prices = located.groupBy(*PLACE, "price_sqm").agg(F.count("*").alias("n")).select(
-        "flat_type", F.floor(F.col("month_at") / 12).alias("year"), row.alias("row"), column.alias("column"),
-        F.col("month_at").alias("sold_at"), F.col("lat").alias("sold_lat"), F.col("lng").alias("sold_lng"), "price_sqm", "n",
-    )
-    around = lambda at: F.explode(F.sequence(at - 1, at + 1))
-    years = F.explode(F.sequence(F.floor((F.col("month_at") - 12) / 12), F.floor((F.col("month_at") - 1) / 12)))
-    asked = located.select(*PLACE).distinct().select("*", years.alias("year")).select("*", around(row).alias("row")).select("*", around(column).alias("column"))
-    near = asked.join(prices, ["flat_type", "year", "row", "column"]).where(
-        F.col("sold_at").between(F.col("month_at") - 12, F.col("month_at") - 1) & (haversine_km("lat", "lng", "sold_lat", "sold_lng") <= radius_km)
+    row, column = F.floor(F.col("lat") / height).alias("row"), F.floor(F.col("lng") / width).alias("column")
+
+    around = lambda at: F.explode(F.sequence(F.col(at) - 1, F.col(at) + 1)).alias(at)
+    dated = located.dropna(subset=["flat_type", "month_at"])
+    prices = dated.groupBy(*PLACE, "price_sqm").agg(F.count("*").alias("n"), F.count("price_sqm").alias("priced")).select("*", row, column)
+    prices = prices.select(*PLACE, "price_sqm", "n", "priced", around("row"), "column").select(*PLACE, "price_sqm", "n", "priced", "row", around("column"))
+    asked = dated.select(*PLACE).distinct().select("*", row, column)
+    cell = ["flat_type", "row", "column"]
+    local = asked.groupBy(*cell).cogroup(prices.groupBy(*cell)).applyInPandas(
+        lambda asked, sold: local_prices(asked, sold, radius_km), "flat_type string, month_at int, lat double, lng double, neighbours long, local_price_sqm double"
     )
-    local = near.groupBy(*PLACE).agg(F.sum("n").alias("neighbours"), F.percentile("price_sqm", F.lit(0.5), F.col("n")).alias("local_price_sqm"))
     return located.join(local, PLACE, "left").select(
         "txn_id", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), "local_price_sqm",
         F.when(F.col("local_price_sqm") != 0, F.col("price_sqm") / F.col("local_price_sqm")).alias("price_ratio"),

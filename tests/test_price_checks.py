@@ -50,6 +50,21 @@ def test_nearby_prices_match_sql(spark, sf001):
     assert_matches_sql(nearby_prices.nearby_price_check_job(spark, sf001), sf001, nearby_prices.NEARBY_PRICE_CHECK_SQL)
 
 
+def test_nearby_prices_count_repeated_and_unpriced_sales(spark):
+    month = lambda txn, month_num, price, lat=1.3, kind="4 Room": (txn, kind, 2020, month_num, price, 100.0, lat, 103.8)
+    rows = [month(1, 1, 1e5), month(2, 1, 1e5), month(3, 2, 3e5, 1.3089), month(4, 2, 9e5, 1.3091), month(5, 2, None), month(6, 3, 4e5), month(7, 3, 2e5, kind=None)]
+    sales = spark.createDataFrame(rows, "txn_id long, flat_type string, year int, month_num int, resale_price double, floor_area_sqm double, latitude double, longitude double")
+    found = {r[0]: tuple(r[1:]) for r in nearby_prices.nearby_price_check(sales).collect()}
+    assert found[1] == (0, None, None) and found[7] == (0, None, None)
+    assert found[5] == (2, 1000.0, None) and found[6] == (4, 1000.0, 4.0)
+
+
+def test_nearby_prices_never_pass_through_the_driver(spark, sf001):
+    """Stored files are much smaller than the rows made from them, so that Spark would take those for small."""
+    plan = nearby_prices.nearby_price_check_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("latitude", [0.0, 1.35, -60.0, 89.999])
 def test_a_circle_stays_within_the_cells_around_it(latitude):
     height, width = nearby_prices.grid_steps(abs(latitude), 1.0)
