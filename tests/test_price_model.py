@@ -4,6 +4,7 @@ import datetime as dt
 import threading
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from resalekit.operators import attribution, models
@@ -53,6 +54,16 @@ def test_town_estimates_come_from_the_model(spark, sf0001_module, runs):
     assert found and {r.basis for r in found} == {"model"} and all(r.market_low <= r.market_high for r in found)
 
 
+def test_tuning_rows_are_chosen_by_a_task_for_each_part_of_the_table(spark, monkeypatch):
+    split = F.when(F.col("txn_id") % 2 == 0, "train").otherwise("validation").alias("split")
+    rows = spark.range(0, 80, 1, 8).toDF("txn_id").select("txn_id", split, array_to_vector(F.array(F.lit(1.0))).alias("features"), F.spark_partition_id().alias("chosen_by"))
+    seen = []
+    monkeypatch.setattr(training, "fit_boosted", lambda data, params: (seen.extend(r.chosen_by for r in data.collect()), 1))
+    monkeypatch.setattr(training, "validation_rmse", lambda model, data: 1.0)
+    training.tune(rows, rows.filter("split = 'train'"), 1, 1)
+    assert len(seen) == 80 and len(set(seen)) >= 8
+
+
 def test_saved_trials_count_only_for_the_same_data(spark, runs, tmp_out, monkeypatch):
     features = spark.read.parquet(f"{Registry(spark, f'{runs}/registry').active()['run_dir']}/features")
     fits = []
