@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from resalekit.operators import attribution
 from resalekit.plans import registry, training
@@ -47,6 +48,27 @@ def test_contributions_are_shapley_values():
         assert np.allclose(contributions, expected) and np.isclose(base, value(()))
 
 
+def counted_contributions(spark):
+    """Contributions of 20 requests, and a counter of how often their rows were worked out."""
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            worked_out.add(len(rows))
+            yield rows
+
+    names = F.array(*[F.lit(c) for c in (attribution.BASELINE, "year", "flat_age", "month_sin", "month_cos")])
+    rows = spark.range(20).select(F.col("id").alias("request_id"), F.explode(names).alias("feature"))
+    amount = F.when(F.col("feature") == attribution.BASELINE, 13.0).when(F.col("feature") == "year", 0.2).otherwise(-0.1)
+    return rows.withColumn("contribution", amount).mapInPandas(count, "request_id long, feature string, contribution double"), worked_out
+
+
+def test_price_amounts_need_the_contributions_once(spark):
+    contributions, worked_out = counted_contributions(spark)
+    found = attribution.dollar_impacts(contributions).collect()
+    assert len(found) == 20 * 3 and worked_out.value == 20 * 5
+
+
 def test_run_history_flags(spark):
     import datetime as dt
 
