@@ -69,6 +69,13 @@ def test_price_amounts_need_the_contributions_once(spark):
     assert len(found) == 20 * 3 and worked_out.value == 20 * 5
 
 
+def test_ranking_price_drivers_needs_the_contributions_once(spark):
+    contributions, worked_out = counted_contributions(spark)
+    found = attribution.rank_price_drivers(attribution.dollar_impacts(contributions)).collect()
+    assert len(found) == 20 * 3 and worked_out.value == 20 * 5
+    assert all(r.largest_negatives_subtotal < r.lease_subtotal < 0 and r.school_subtotal is None for r in found)
+
+
 def test_run_history_flags(spark):
     import datetime as dt
 
