@@ -64,6 +64,14 @@ def test_tuning_rows_are_chosen_by_a_task_for_each_part_of_the_table(spark, monk
     assert len(seen) == 80 and len(set(seen)) >= 8
 
 
+def test_a_training_table_in_one_large_file_is_fitted_in_even_parts(spark, runs, tmp_out, monkeypatch):
+    monkeypatch.setattr(training, "ROWS_PER_PART", 500)
+    features = spark.read.parquet(f"{Registry(spark, f'{runs}/registry').active()['run_dir']}/features")
+    data = training.training_table(features.coalesce(1), f"{tmp_out}/vectors")
+    parts = data.groupBy(F.spark_partition_id()).count().agg(F.sum("count").alias("rows"), F.max("count").alias("largest")).first()
+    assert parts.rows == features.count() > 2000 and parts.largest < 750
+
+
 def test_saved_trials_count_only_for_the_same_data(spark, runs, tmp_out, monkeypatch):
     features = spark.read.parquet(f"{Registry(spark, f'{runs}/registry').active()['run_dir']}/features")
     fits = []
