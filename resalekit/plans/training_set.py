@@ -31,13 +31,13 @@ class WrongRowCount(ValueError):
     """Raised when a written training set lacks rows or has too many."""
 
 
-def published_sales(spark: SparkSession, star_dir: str) -> DataFrame:
-    """Published sales, each with the amenity distances of its block; fails if they can't be read."""
-    sales = star_schema.denormalise(spark, star_dir).drop(*geo.PROXIMITY_COLUMNS)
-    blocks = sinks.read_current(spark, f"{star_dir}/blocks").select("block", "street_name", *geo.PROXIMITY_COLUMNS)
-    sales = sales.join(blocks, ["block", "street_name"])
-    sales.agg(F.count("txn_id")).collect()  # reads every file of the id column, so that a gap shows now
-    return sales
+def published_sales(spark: SparkSession, star_dir: str, out_dir: str) -> DataFrame:
+    """Complete published sales, each with the amenity distances of its block; fails if they can't be read.
+
+    They are joined once and written under ``out_dir``, since each feature reads them again.
+    """
+    sales = filter_training_rows(star_schema.denormalise(spark, star_dir, of_block=geo.PROXIMITY_COLUMNS))
+    return spark.read.parquet(sinks.write_version(sales, f"{out_dir}/published_sales"))
 
 
 def scan_training_table(published: Callable[[], DataFrame], store: Callable[[], DataFrame], source: str = "auto") -> tuple[str, DataFrame]:
@@ -81,9 +81,10 @@ def write_training_set(rows: DataFrame, source: str, rate_lines: DataFrame, town
     the source. It is committed last, after the written rows were compared with the expected ones.
     """
     spark = rows.sparkSession
-    table = features.training_features(rows.drop("split"), rate_lines, towns).drop("split", "town", "flat_type", "flat_model", "month_num", "resale_price")
-    plain = [c for c in rows.columns if c not in table.columns or c == "txn_id"]
-    path = sinks.write_version(rows.select(*plain).join(table, "txn_id", "left"), f"{out_dir}/rows", partition_by=["split"])
+    made = {"split", "txn_id", "town", "flat_type", "flat_model", "month_num", "resale_price", *features.MODEL_FEATURES}
+    plain = [c for c in rows.columns if c not in made]
+    table = features.training_features(rows.withColumnRenamed("split", "part"), rate_lines, towns, also=("part", *plain))
+    path = sinks.write_version(table.drop("split").withColumnRenamed("part", "split"), f"{out_dir}/rows", partition_by=["split"], spread=False)
     month = features.year_month()
     found = rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.min(month).alias("first_month"), F.max(month).alias("last_month"))
     written = {r["split"]: r["count"] for r in spark.read.parquet(path).groupBy("split").count().collect()}
@@ -108,7 +109,7 @@ def training_set_publish_job(spark: SparkSession, tables_dir: str, source: str =
         folder = star_dir or scratch_path(spark, "star")
         if star_dir is None:
             star_schema.publish_star_schema(t.resale_prices, t.towns, folder)
-        return published_sales(spark, folder)
+        return published_sales(spark, folder, out_dir)
 
     used, sales = scan_training_table(published, lambda: t.resale_prices, source)
     rows = split_training_rows(filter_training_rows(sales))

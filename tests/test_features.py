@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from resalekit.operators import features as fe
+from resalekit.sources.tables import Tables
 from tests.helpers import assert_matches_sql
 
 
@@ -75,3 +76,14 @@ def test_training_features_complete(spark, sf001):
     assert out.count() == fe.temporal_split(spark.read.parquet(f"{sf001}/resale_prices.parquet")).count()
     assert set(fe.MODEL_FEATURES) <= set(out.columns) and len(fe.MODEL_FEATURES) == 35
     assert out.filter(F.col("town_enc").isNull() | F.col("sora_3m").isNull()).count() == 0
+
+
+def test_the_model_table_joins_no_sales_by_id(spark, sf0001):
+    t = Tables(spark, sf0001)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # plans as for tables too large to broadcast
+    try:
+        plan = fe.training_features(t.resale_prices, t.rate_lines, t.towns)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning(year" in plan and "hashpartitioning(txn_id" not in plan
