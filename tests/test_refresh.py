@@ -107,6 +107,19 @@ def test_incremental_load_is_idempotent(spark, sf001, tmp_out):
     assert second["mode"] == "skip" or second["inserted"] == 0
 
 
+def test_incremental_load_cleans_the_lines_once(spark, sf001, tmp_out):
+    raw = spark.read.parquet(f"{sf001}/resale_raw.parquet")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            read.add(rows.num_rows)
+            yield rows
+
+    found = refresh.resale_incremental_load(raw.mapInArrow(count, raw.schema), spark.read.parquet(f"{sf001}/resale_prices.parquet"), tmp_out)
+    assert found["inserted"] > 0 and read.value == 2 * raw.count()  # for the decision and for the cleaning
+
+
 def test_a_newer_line_adds_one_row_to_a_loaded_store(spark, sf001, tmp_out):
     base = spark.read.parquet(f"{sf001}/resale_prices.parquet")
     raw = spark.read.parquet(f"{sf001}/resale_raw.parquet")
