@@ -13,27 +13,20 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from resalekit.llm.bpe import PrefixEncoder
-from resalekit.llm.byte_text import chunks, text_groups
+from resalekit.llm.byte_text import byte_characters, chunks, text_groups
 from resalekit.llm.common import read_table, text_bytes, texts_only
 
 #: How byte-level tokenizers of this family cut text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_characters() -> dict[str, str]:
-    """The printable characters that vocabulary files write for bytes, and the bytes as characters 0 to 255."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): chr(b) for b in shown} | {chr(256 + i): chr(b) for i, b in enumerate(hidden)}
-
-
 class PrefixCounter:
     """Token counts under a byte-level BPE tokenizer file, kept per distinct word."""
 
     def __init__(self, path: str, remembered: int = 800_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        shown = str.maketrans(_byte_characters())
+        shown = str.maketrans(byte_characters())
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         order = {(a.translate(shown), b.translate(shown)): i for i, (a, b) in enumerate(merges)}
         self.special = tuple(t["content"] for t in spec["added_tokens"])

@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,59 +21,56 @@ import tokenizers
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
-from resalekit.llm.byte_text import chunks, text_groups
+from resalekit.llm.byte_text import byte_characters, chunks, word_parts
 from resalekit.llm.common import read_table, shared_folder, stored, task_count, texts_only
 
 LENGTH = 2048
 ROWS = 256
 
 
+class Remembered(dict):
+    """Results of ``work`` by its argument; about ``most`` are kept."""
+
+    def __init__(self, work: Callable[[str], bytes], most: int):
+        self.work, self.most = work, most
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.work(key)
+        if len(self) >= self.most:
+            self.clear()
+        self[key] = found
+        return found
+
+
 class ChunkEncoder:
     """Token ids under a byte-level tokenizer file; each distinct word is encoded once."""
 
-    def __init__(self, path: str, remembered: int = 500_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the tasks are parallel already
+    def __init__(self, path: str, remembered: int = 1_000_000):
         self.library = tokenizers.Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
         self.special = tuple(t.content for t in self.library.get_added_tokens_decoder().values())
-        self.remembered = remembered
         self.kind = np.dtype(np.uint16 if self.library.get_vocab_size() <= 2**16 else np.uint32)
-        self.ids: dict[str, bytes] = {}
-
-    def _learn(self, new: set[str]) -> None:
-        if len(self.ids) + len(new) > self.remembered:
-            self.ids = {}
-        words = sorted(new.difference(self.special))
-        self.ids.update({s: self._alone(s) for s in new.intersection(self.special)})
-        if not self.special:
-            self.ids.update({w: self._alone(w) for w in words})
-            return
-        # a special token between words keeps them apart and shows where each one ends
-        between = self.special[0]
-        mark = self.library.token_to_id(between)
-        for a in range(0, len(words), 1000):
-            part = words[a : a + 1000]
-            ids = np.array(self.library.encode(between.join(part), add_special_tokens=False).ids)
-            raw, width = ids.astype(self.kind).tobytes(), self.kind.itemsize
-            cuts = [-1, *np.flatnonzero(ids == mark).tolist(), len(ids)]
-            self.ids.update({w: raw[(x + 1) * width : y * width] for w, x, y in zip(part, cuts, cuts[1:])})
-
-    def _alone(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        cuts = [chunks(text, self.special) for text in texts]
-        if new := set().union(*cuts).difference(self.ids):
-            self._learn(new)
-        for i, cut in enumerate(cuts):
-            try:
-                ids = b"".join(map(self.ids.__getitem__, cut))
-            except KeyError:  # forgotten to make room
-                self._learn(set().union(*cuts[i:]).difference(self.ids))
-                ids = b"".join(map(self.ids.__getitem__, cut))
-            yield np.frombuffer(ids, self.kind)
+        cut = self.library.pre_tokenizer
+        self.parted = isinstance(cut, ByteLevel) and cut.use_regex and not cut.add_prefix_space and self.library.normalizer is None
+        self.model = self.library.model
+        self.shown = str.maketrans({byte: shown for shown, byte in byte_characters().items()})
+        self.ids = Remembered(self._chunk, remembered)
+
+    def _chunk(self, chunk: str) -> bytes:
+        parts = word_parts(chunk) if self.parted and chunk not in self.special else []
+        if len(parts) > 1:
+            return b"".join(map(self.ids.__getitem__, parts))
+        if parts:  # the tokenizer would not cut it either, so it can go straight to the model
+            ids = [token.id for token in self.model.tokenize(chunk.encode().decode("latin-1").translate(self.shown))]
+        else:
+            ids = self.library.encode(chunk, add_special_tokens=False).ids
+        return array(self.kind.char, ids).tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.ids.__getitem__, chunks(text, self.special))), self.kind)
 
 
 @lru_cache(maxsize=1)
@@ -147,14 +145,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, writer, part = chunk_encoder(tokenizer), None, 0
         for batch in batches:
-            doc_ids = iter(batch.column("doc_id").to_pylist())
-            for texts in text_groups((text or "" for text in batch.column("text").to_pylist()), 4_000_000):
-                for ids in encoder.encode(texts):
-                    if writer is None:
-                        part = batch.column("part")[0].as_py()
-                        path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.arrow"
-                        writer = SequenceWriter(path, pa.from_numpy_dtype(encoder.kind), length)
-                    writer.add(next(doc_ids), np.append(ids, encoder.kind.type(end_id)))
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                if writer is None:
+                    part = batch.column("part")[0].as_py()
+                    path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.arrow"
+                    writer = SequenceWriter(path, pa.from_numpy_dtype(encoder.kind), length)
+                writer.add(doc_id, np.append(encoder.encode(text.as_py() or ""), encoder.kind.type(end_id)))
         if writer:
             yield pa.record_batch([pa.array([part]), pa.array([path]), pa.array([writer.close()])], ["part", "file", "n_ids"])
 
