@@ -14,6 +14,7 @@ import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from resalekit.llm.byte_text import byte_characters, chunks, word_parts
+from resalekit.llm.byte_text import byte_characters, chunks, text_groups, word_parts
 from resalekit.llm.common import read_table, shared_folder, stored, task_count, texts_only
 
 LENGTH = 2048
@@ -69,8 +70,17 @@ class ChunkEncoder:
             ids = self.library.encode(chunk, add_special_tokens=False).ids
         return array(self.kind.char, ids).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.ids.__getitem__, chunks(text, self.special))), self.kind)
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text; a chunk that several of them share is looked up once."""
+        cuts = [chunks(text, self.special) for text in texts]
+        coded = pa.array(list(chain.from_iterable(cuts)), pa.string()).dictionary_encode()
+        found, at = list(map(self.ids.__getitem__, coded.dictionary.to_pylist())), coded.indices.to_numpy()
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
+        ends = np.concatenate([[0], np.cumsum(sizes[at])])
+        shift = (np.cumsum(sizes) - sizes)[at] - ends[:-1]
+        ids = np.frombuffer(b"".join(found), self.kind)[np.repeat(shift, sizes[at]) + np.arange(ends[-1])]
+        bounds = ends[np.cumsum([0, *map(len, cuts)])]
+        return (ids[x:y] for x, y in zip(bounds, bounds[1:]))
 
 
 @lru_cache(maxsize=1)
@@ -145,12 +155,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, writer, part = chunk_encoder(tokenizer), None, 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                if writer is None:
-                    part = batch.column("part")[0].as_py()
-                    path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.arrow"
-                    writer = SequenceWriter(path, pa.from_numpy_dtype(encoder.kind), length)
-                writer.add(doc_id, np.append(encoder.encode(text.as_py() or ""), encoder.kind.type(end_id)))
+            doc_ids = iter(batch.column("doc_id").to_pylist())
+            for texts in text_groups(text or "" for text in batch.column("text").to_pylist()):
+                for ids in encoder.encode(texts):
+                    if writer is None:
+                        part = batch.column("part")[0].as_py()
+                        path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.arrow"
+                        writer = SequenceWriter(path, pa.from_numpy_dtype(encoder.kind), length)
+                    writer.add(next(doc_ids), np.append(ids, encoder.kind.type(end_id)))
         if writer:
             yield pa.record_batch([pa.array([part]), pa.array([path]), pa.array([writer.close()])], ["part", "file", "n_ids"])
 
