@@ -37,6 +37,8 @@ def word_parts(chunk: str) -> list[str]:
 
     Empty for chunks with an apostrophe or with characters beyond Latin letters, which take more rules.
     """
+    if chunk.isascii() and chunk.removeprefix(" ").isalpha():
+        return [chunk]
     return _PARTS.findall(chunk) if _PLAIN.fullmatch(chunk) else []
 
 
